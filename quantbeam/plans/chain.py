@@ -23,3 +23,23 @@ def clean_prices(landing: Landing) -> DataFrame:
 
 def price_fact(landing: Landing) -> DataFrame:
     return daily_returns(clean_prices(landing))
+
+
+def statement_index(landing: Landing) -> DataFrame:
+    from quantbeam.sources.statements import statement_file_index
+    return statement_file_index(landing.statement_files)
+
+
+def statement_kept(landing: Landing) -> DataFrame:
+    from quantbeam.operators.dedup import statement_index_dedup
+    return statement_index_dedup(statement_index(landing))
+
+
+def statement_long(landing: Landing) -> DataFrame:
+    from quantbeam.sources.statements import statement_unpivot
+    return statement_unpivot(statement_kept(landing), landing.statement_files)
+
+
+def fundamentals_fact(landing: Landing) -> DataFrame:
+    from quantbeam.operators.fundamentals import fundamentals_pivot
+    return fundamentals_pivot(statement_long(landing))

@@ -55,3 +55,148 @@ def rolling_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_quality_issues(chain.clean_prices(Landing(spark, data_dir)))
+
+
+# Parameters of the serving jobs.  Date ranges lie inside the market span
+# of the landing data; tickers are picked from the data (the least present).
+RANGE_START, RANGE_END = "2023-01-01", "2023-06-30"
+KPI_START, KPI_END = "2023-01-01", "2023-12-31"
+FUNDAMENTALS_CUTOFF = "2022-12-31"
+HISTORY_CUTOFF = "2023-06-30"
+QUARTERLY_START_YEAR = 2018
+
+
+def _least(df: DataFrame, col: str = "ticker"):
+    """The least non-NULL value of a column (one small aggregate)."""
+    from pyspark.sql import functions as F
+    return df.agg(F.min(col)).first()[0]
+
+
+def summary_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market summary rows of the first half of 2023, by date."""
+    from quantbeam.plans import serving
+    summary = market.market_daily_summary(chain.price_fact(Landing(spark, data_dir)))
+    return serving.summary_range(summary, RANGE_START, RANGE_END)
+
+
+def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market summary of the latest date that has prices."""
+    from quantbeam.plans import serving
+    land = Landing(spark, data_dir)
+    fact = chain.price_fact(land)
+    summary = market.market_daily_summary(fact)
+    return serving.market_overview(summary, _latest_date(fact))
+
+
+def _latest_date(df: DataFrame, col: str = "date"):
+    from pyspark.sql import functions as F
+    return df.agg(F.max(col)).first()[0]
+
+
+def market_period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline market figures for 2023."""
+    summary = market.market_daily_summary(chain.price_fact(Landing(spark, data_dir)))
+    return market.market_period_kpis(summary, KPI_START, KPI_END)
+
+
+def observed_trading_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates with cleaned prices in the first half of 2023."""
+    return market.observed_trading_dates(chain.clean_prices(Landing(spark, data_dir)), RANGE_START, RANGE_END)
+
+
+def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's latest quote in the first half of 2023."""
+    from quantbeam.plans import serving
+    return serving.latest_quote(chain.price_fact(Landing(spark, data_dir)), RANGE_START, RANGE_END)
+
+
+def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least ticker's bar on its latest date."""
+    from pyspark.sql import functions as F
+
+    from quantbeam.plans import serving
+    prices = chain.clean_prices(Landing(spark, data_dir))
+    ticker = _least(prices)
+    day = _latest_date(prices.where(F.col("ticker") == ticker))
+    return serving.price_lookup(prices, ticker, day)
+
+
+def ticker_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least ticker's bars and returns in the first half of 2023."""
+    from quantbeam.plans import serving
+    fact = chain.price_fact(Landing(spark, data_dir))
+    return serving.ticker_price_range(fact, _least(fact), RANGE_START, RANGE_END)
+
+
+def ticker_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.plans import serving
+    fact = chain.price_fact(Landing(spark, data_dir))
+    return serving.ticker_volatility(risk.rolling_volatility(fact), _least(fact), RANGE_START, RANGE_END)
+
+
+def ticker_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.plans import serving
+    fact = chain.price_fact(Landing(spark, data_dir))
+    return serving.ticker_ar1(risk.rolling_ar1(fact), _least(fact), RANGE_START, RANGE_END)
+
+
+def ticker_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.plans import serving
+    fact = chain.price_fact(Landing(spark, data_dir))
+    return serving.ticker_momentum(risk.momentum_signals(fact), _least(fact), RANGE_START, RANGE_END)
+
+
+def statement_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.statement_index(Landing(spark, data_dir))
+
+
+def statement_index_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.statement_kept(Landing(spark, data_dir))
+
+
+def statement_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.statement_long(Landing(spark, data_dir))
+
+
+def fundamentals_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.fundamentals_fact(Landing(spark, data_dir))
+
+
+def fundamental_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.fundamentals import fundamental_snapshot as snapshot
+    return snapshot(chain.fundamentals_fact(Landing(spark, data_dir)))
+
+
+def fundamental_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.fundamentals import fundamental_history as history
+    land = Landing(spark, data_dir)
+    return history(chain.price_fact(land), chain.fundamentals_fact(land))
+
+
+def fundamentals_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly statement rows of the least ticker up to the end of 2022."""
+    from quantbeam.operators.fundamentals import fundamentals_cutoff as cutoff
+    long = chain.statement_long(Landing(spark, data_dir))
+    return cutoff(long, _least(long), "quarterly", FUNDAMENTALS_CUTOFF)
+
+
+def ticker_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.fundamentals import fundamental_snapshot as snapshot
+    from quantbeam.plans import serving
+    snap = snapshot(chain.fundamentals_fact(Landing(spark, data_dir)))
+    return serving.ticker_snapshot(snap, _least(snap))
+
+
+def ticker_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-in-time fundamentals of the least priced ticker up to mid-2023."""
+    from quantbeam.operators.fundamentals import fundamental_history as history
+    from quantbeam.plans import serving
+    land = Landing(spark, data_dir)
+    fact = chain.price_fact(land)
+    return serving.ticker_history_asof(history(fact, chain.fundamentals_fact(land)), _least(fact), HISTORY_CUTOFF)
+
+
+def ticker_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.plans import serving
+    fact = chain.fundamentals_fact(Landing(spark, data_dir))
+    return serving.ticker_quarterly(fact, _least(fact), QUARTERLY_START_YEAR)
