@@ -43,3 +43,63 @@ def statement_long(landing: Landing) -> DataFrame:
 def fundamentals_fact(landing: Landing) -> DataFrame:
     from quantbeam.operators.fundamentals import fundamentals_pivot
     return fundamentals_pivot(statement_long(landing))
+
+
+def profile_kv(landing: Landing) -> DataFrame:
+    from quantbeam.sources.profiles import profile_key_values
+    return profile_key_values(landing.profile_files)
+
+
+def profiles(landing: Landing) -> DataFrame:
+    from quantbeam.operators.dimensions import profile_pivot
+    return profile_pivot(profile_kv(landing))
+
+
+def dimension_tickers(landing: Landing) -> DataFrame:
+    """Tickers with statement rows, or the raw ticker list when there are none."""
+    from pyspark.sql import functions as F
+    with_rows = statement_long(landing).select("ticker").distinct()
+    if with_rows.isEmpty():
+        from quantbeam.operators.tickers import ticker_list
+        return ticker_list(landing.ticker_list_rows).select(F.col("tickers").alias("ticker"))
+    return with_rows
+
+
+def ticker_dim(landing: Landing) -> DataFrame:
+    from quantbeam.operators.dimensions import dim_ticker
+    return dim_ticker(dimension_tickers(landing), landing.profile_files, profiles(landing))
+
+
+def transcript_index(landing: Landing) -> DataFrame:
+    from quantbeam.sources.transcripts import transcript_file_index
+    return transcript_file_index(landing.transcript_docs)
+
+
+def transcript_kept(landing: Landing) -> DataFrame:
+    from quantbeam.operators.dedup import transcript_index_dedup
+    return transcript_index_dedup(transcript_index(landing))
+
+
+def transcript_texts(landing: Landing) -> DataFrame:
+    from quantbeam.sources.transcripts import transcript_text_extract
+    return transcript_text_extract(transcript_kept(landing), landing.transcript_docs)
+
+
+def sentiment(landing: Landing) -> DataFrame:
+    from quantbeam.operators.sentiment import transcript_sentiment
+    return transcript_sentiment(transcript_texts(landing), landing.sentiment_lexicon)
+
+
+def earnings_events(landing: Landing) -> DataFrame:
+    from quantbeam.operators.sentiment import earnings_event_returns
+    return earnings_event_returns(sentiment(landing), price_fact(landing))
+
+
+def sector_stats(landing: Landing) -> DataFrame:
+    from quantbeam.operators.sectors import sector_quarterly_stats
+    return sector_quarterly_stats(price_fact(landing), ticker_dim(landing))
+
+
+def rotation(landing: Landing) -> DataFrame:
+    from quantbeam.operators.sectors import sector_rotation
+    return sector_rotation(sector_stats(landing))

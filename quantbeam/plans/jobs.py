@@ -200,3 +200,152 @@ def ticker_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     from quantbeam.plans import serving
     fact = chain.fundamentals_fact(Landing(spark, data_dir))
     return serving.ticker_quarterly(fact, _least(fact), QUARTERLY_START_YEAR)
+
+
+RANKING_YEAR, RANKING_QUARTER = 2023, 2
+CATALOG_YEAR = 2023
+
+
+def profile_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.sources.profiles import profile_csv_scan as scan
+    return scan(Landing(spark, data_dir).profile_files)
+
+
+def profile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.profiles(Landing(spark, data_dir))
+
+
+def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 sector/industry versions from every dated profile landing."""
+    from quantbeam.operators.dimensions import scd2_history as history
+    return history(chain.profiles(Landing(spark, data_dir)))
+
+
+def dim_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.ticker_dim(Landing(spark, data_dir))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default calendar, 2000-01-01 to 2100-12-31 (independent of the data)."""
+    from quantbeam.operators.dimensions import dim_date as calendar
+    return calendar(spark)
+
+
+def calendar_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.dimensions import dim_date as calendar
+    from quantbeam.plans import serving
+    return serving.calendar_bounds(calendar(spark))
+
+
+def calendar_trading_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.dimensions import dim_date as calendar
+    from quantbeam.plans import serving
+    return serving.calendar_trading_dates(calendar(spark), RANGE_START, RANGE_END)
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.dimensions import dim_date as calendar
+    from quantbeam.plans import serving
+    return serving.trading_calendar(calendar(spark), RANGE_START, RANGE_END)
+
+
+def current_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current dimension rows of the least sector."""
+    from pyspark.sql import functions as F
+
+    from quantbeam.plans import serving
+    dim = chain.ticker_dim(Landing(spark, data_dir))
+    return serving.current_tickers(dim, _least(dim.where(F.col("is_current")), "sector"))
+
+
+def sector_quarterly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.sector_stats(Landing(spark, data_dir))
+
+
+def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.rotation(Landing(spark, data_dir))
+
+
+def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector rankings of the second quarter of 2023."""
+    from quantbeam.plans import serving
+    return serving.sector_ranking(chain.rotation(Landing(spark, data_dir)), RANKING_YEAR, RANKING_QUARTER)
+
+
+def latest_quarter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.plans import serving
+    return serving.latest_quarter_ranking(chain.rotation(Landing(spark, data_dir)))
+
+
+def ticker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.sectors import ticker_profile as profile
+    land = Landing(spark, data_dir)
+    return profile(chain.price_fact(land), chain.ticker_dim(land))
+
+
+def transcript_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.transcript_index(Landing(spark, data_dir))
+
+
+def transcript_index_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.transcript_kept(Landing(spark, data_dir))
+
+
+def transcript_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.transcript_texts(Landing(spark, data_dir))
+
+
+def transcript_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.sentiment(Landing(spark, data_dir))
+
+
+def earnings_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.earnings_events(Landing(spark, data_dir))
+
+
+def sentiment_binned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.sentiment import sentiment_binned_returns as buckets
+    return buckets(chain.earnings_events(Landing(spark, data_dir)))
+
+
+def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.sentiment import sentiment_return_correlation as correlation
+    return correlation(chain.earnings_events(Landing(spark, data_dir)))
+
+
+def sentiment_price_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole sentiment/price view, newest first."""
+    from quantbeam.plans import serving
+    return serving.sentiment_price_view(chain.earnings_events(Landing(spark, data_dir)))
+
+
+def sentiment_buckets_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.sentiment import sentiment_binned_returns as buckets
+    from quantbeam.plans import serving
+    return serving.sentiment_buckets_sorted(buckets(chain.earnings_events(Landing(spark, data_dir))))
+
+
+def transcript_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transcripts of calls held in 2023, every ticker."""
+    from quantbeam.plans import serving
+    return serving.transcript_catalog(chain.transcript_kept(Landing(spark, data_dir)), year=CATALOG_YEAR)
+
+
+def transcript_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of the least (ticker, call date) transcript."""
+    from pyspark.sql import functions as F
+
+    from quantbeam.plans import serving
+    land = Landing(spark, data_dir)
+    first = chain.transcript_kept(land).agg(F.min(F.struct("ticker", "event_date")).alias("k")).first()["k"]
+    return serving.transcript_fetch(land.transcript_docs, first["ticker"], first["event_date"])
+
+
+def ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.tickers import ticker_list as listing
+    return listing(Landing(spark, data_dir).ticker_list_rows)
+
+
+def ticker_universe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.tickers import ticker_universe_clean as universe
+    return universe(Landing(spark, data_dir).ticker_list_rows)

@@ -76,3 +76,65 @@ SELECT ticker, fiscal_date, report_type, freq, revenue, net_income, total_assets
 FROM fundamentals_pivot
 WHERE ticker = (SELECT min(ticker) FROM fundamentals_pivot) AND year(fiscal_date) >= {QUARTERLY_START_YEAR}
 ORDER BY fiscal_date DESC""")
+
+# --- dimensions, sectors, text and tickers ---
+from quantbeam.operators.dimensions import DIM_DATE_CTE, DIMENSION_CTES  # noqa: E402
+from quantbeam.operators.sectors import SECTOR_CTES  # noqa: E402
+from quantbeam.operators.sentiment import BUCKETS_CTE, CORRELATION_CTE, EVENTS_CTE, SENTIMENT_CTE  # noqa: E402
+from quantbeam.plans.jobs import CATALOG_YEAR, RANKING_QUARTER, RANKING_YEAR  # noqa: E402
+from quantbeam.sources.profiles import PROFILE_CTE  # noqa: E402
+from quantbeam.sources.transcripts import TRANSCRIPT_CTES  # noqa: E402
+
+_DIM = [*FUNDAMENTALS_CTES, PROFILE_CTE, *DIMENSION_CTES]
+_SECTORS = [*PRICE_FACT_CTES, *_DIM, *SECTOR_CTES]
+_TEXT = [*TRANSCRIPT_CTES]
+_EVENTS = [*PRICE_FACT_CTES, *TRANSCRIPT_CTES, SENTIMENT_CTE, EVENTS_CTE]
+
+PROFILE_CSV_SCAN_SQL = with_ctes([PROFILE_CTE], "SELECT * FROM profile_scan")
+PROFILE_PIVOT_SQL = with_ctes([PROFILE_CTE, DIMENSION_CTES[0]], "SELECT * FROM profile_pivot")
+SCD2_HISTORY_SQL = with_ctes([PROFILE_CTE, *DIMENSION_CTES[:2]], "SELECT * FROM scd2_history")
+DIM_TICKER_SQL = with_ctes(_DIM, "SELECT * FROM dim_ticker")
+DIM_DATE_SQL = with_ctes([DIM_DATE_CTE], "SELECT * FROM dim_date")
+CALENDAR_BOUNDS_SQL = with_ctes([DIM_DATE_CTE], """
+SELECT min(date) AS first_trading_day, max(date) AS last_trading_day FROM dim_date WHERE is_trading_day""")
+CALENDAR_TRADING_DATES_SQL = with_ctes([DIM_DATE_CTE],
+                                       f"SELECT date FROM dim_date WHERE is_trading_day AND date {_RANGE} ORDER BY date")
+TRADING_CALENDAR_SQL = with_ctes([DIM_DATE_CTE], f"""
+SELECT date, year, quarter, month, day, day_of_week, is_trading_day, is_holiday, holiday_name
+FROM dim_date WHERE date {_RANGE} ORDER BY date""")
+CURRENT_TICKERS_SQL = with_ctes(_DIM, """
+SELECT * FROM dim_ticker WHERE is_current
+  AND sector = (SELECT min(sector) FROM dim_ticker WHERE is_current) ORDER BY ticker""")
+SECTOR_QUARTERLY_STATS_SQL = with_ctes(_SECTORS, "SELECT * FROM sector_quarterly_stats")
+SECTOR_ROTATION_SQL = with_ctes(_SECTORS, "SELECT * FROM sector_rotation")
+SECTOR_RANKING_SQL = with_ctes(_SECTORS, f"""
+SELECT * FROM sector_rotation WHERE year = {RANKING_YEAR} AND quarter = {RANKING_QUARTER}
+ORDER BY year, quarter, momentum_rank, sector NULLS FIRST""")
+LATEST_QUARTER_RANKING_SQL = with_ctes(_SECTORS, """
+SELECT * FROM sector_rotation
+WHERE (year, quarter) = (SELECT (year, quarter) FROM sector_rotation ORDER BY year DESC, quarter DESC LIMIT 1)
+ORDER BY momentum_rank, sector NULLS FIRST""")
+TICKER_PROFILE_SQL = with_ctes(_SECTORS, "SELECT * FROM ticker_profile")
+
+TRANSCRIPT_FILE_INDEX_SQL = with_ctes(_TEXT, "SELECT * FROM transcript_index")
+TRANSCRIPT_INDEX_DEDUP_SQL = with_ctes(_TEXT, "SELECT * FROM transcript_kept")
+TRANSCRIPT_TEXT_EXTRACT_SQL = with_ctes(_TEXT, "SELECT * FROM transcript_text")
+TRANSCRIPT_SENTIMENT_SQL = with_ctes([*_TEXT, SENTIMENT_CTE], "SELECT * FROM transcript_sentiment")
+EARNINGS_EVENT_RETURNS_SQL = with_ctes(_EVENTS, "SELECT * FROM earnings_event_returns")
+SENTIMENT_BINNED_RETURNS_SQL = with_ctes([*_EVENTS, BUCKETS_CTE], "SELECT * FROM sentiment_binned_returns")
+SENTIMENT_BUCKETS_SORTED_SQL = with_ctes([*_EVENTS, BUCKETS_CTE],
+                                         "SELECT * FROM sentiment_binned_returns ORDER BY sentiment_bucket")
+SENTIMENT_RETURN_CORRELATION_SQL = with_ctes([*_EVENTS, CORRELATION_CTE],
+                                             "SELECT * FROM sentiment_return_correlation")
+SENTIMENT_PRICE_VIEW_SQL = with_ctes(_EVENTS, """
+SELECT ticker, event_date AS transcript_date, sentiment_polarity AS sentiment_score, close_on_event,
+       next_1d_return, next_5d_return
+FROM earnings_event_returns ORDER BY transcript_date DESC, ticker""")
+TRANSCRIPT_CATALOG_SQL = with_ctes(_TEXT, f"""
+SELECT ticker, event_date, pdf_path FROM transcript_kept WHERE year(event_date) = {CATALOG_YEAR}
+ORDER BY ticker, event_date""")
+TRANSCRIPT_FETCH_SQL = with_ctes(_TEXT, """
+SELECT k.ticker, k.event_date, d.content
+FROM (SELECT ticker, event_date FROM transcript_kept ORDER BY ticker, event_date LIMIT 1) k
+JOIN transcript_docs d ON d.file_path = 'transcripts/' || k.ticker || '_' || strftime(k.event_date, '%Y-%m-%d') || '.pdf'
+QUALIFY row_number() OVER (ORDER BY d.landed_at DESC, d.file_id DESC) = 1""")
