@@ -22,5 +22,6 @@ def strip_space(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """True for NULL, empty or white-space-only text."""
-    return col.isNull() | (strip_space(col) == "")
+    """True for NULL, empty or white-space-only text (stops at the first
+    character that is not white space)."""
+    return col.isNull() | ~col.rlike("[^" + SPACE[1:])

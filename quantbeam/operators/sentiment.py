@@ -21,11 +21,10 @@ def transcript_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     partial aggregates, so only one small row per call and partition is
     shuffled.  No row is dropped.
     """
-    base = texts.select("ticker", F.col("date").alias("event_date"),
-                        is_blank(F.col("text")).alias("__blank"),
-                        F.explode_outer(F.when(~is_blank(F.col("text")),
-                                               F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)))
-                        .alias("__token"))
+    blank = is_blank(F.col("text"))
+    per_call = texts.select("ticker", F.col("date").alias("event_date"), blank.alias("__blank"),
+                            F.when(~blank, F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)).alias("__tokens"))
+    base = per_call.select("ticker", "event_date", "__blank", F.explode_outer("__tokens").alias("__token"))
     lex = F.broadcast(lexicon.select(F.col("word").alias("__token"), "polarity", "subjectivity"))
     scored = base.join(lex, "__token", "left")
     agg = scored.groupBy("ticker", "event_date", "__blank").agg(
