@@ -84,7 +84,12 @@ def sentiment_return_correlation(events: DataFrame) -> DataFrame:
                  F.col("c5").alias("correlation")))))
 
 
-def _sql():
+def sentiment_cte(source: str = "transcript_text") -> str:
+    """Reference SQL of the sentiment scores over a (ticker, date, text) relation."""
+    return _sql(source)[0]
+
+
+def _sql(source: str = "transcript_text"):
     from quantbeam.functions.sqltext import round_half_up as r
     from quantbeam.functions.text import SPACE_RE2
     blank = f"(text IS NULL OR regexp_replace(text, '^{SPACE_RE2}+|{SPACE_RE2}+$', '', 'g') = '')"
@@ -92,10 +97,10 @@ def _sql():
 sentiment_tokens AS (
   SELECT ticker, date AS event_date, {blank} AS blank,
          unnest(CASE WHEN NOT {blank} THEN regexp_extract_all(lower(text), '[\\p{{L}}'']+') END) AS token
-  FROM transcript_text
+  FROM {source}
 ),
 sentiment_calls AS (
-  SELECT ticker, date AS event_date, {blank} AS blank FROM transcript_text
+  SELECT ticker, date AS event_date, {blank} AS blank FROM {source}
 ),
 sentiment_hits AS (
   SELECT t.ticker, t.event_date, avg(x.polarity) AS p, avg(x.subjectivity) AS s

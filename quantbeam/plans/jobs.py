@@ -349,3 +349,93 @@ def ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_universe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     from quantbeam.operators.tickers import ticker_universe_clean as universe
     return universe(Landing(spark, data_dir).ticker_list_rows)
+
+
+# --- jobs that write the raw, silver and gold layers under the shared folder ---
+
+def _lake(spark: SparkSession, name: str):
+    from quantbeam.plans.refresh import Lake
+    from quantbeam.session import new_run_dir
+    return Lake(new_run_dir(spark, name))
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows of every landing (as the backfill appends them)."""
+    from quantbeam.sources.audit import ingest_audit as audit
+    land = Landing(spark, data_dir)
+    return audit(land.price_files, land.price_lines, land.statement_files, land.transcript_docs)
+
+
+def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.operators.coverage import silver_coverage as coverage
+    land = Landing(spark, data_dir)
+    return coverage(chain.clean_prices(land), chain.statement_long(land), chain.sentiment(land))
+
+
+def landing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill every landing into a fresh raw layer; per-source counts."""
+    from quantbeam.plans import refresh
+    return refresh.landing_backfill(Landing(spark, data_dir), _lake(spark, "backfill"))
+
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, then rebuild every cleaned dataset; rows per dataset."""
+    from quantbeam.plans import refresh
+    land, lake = Landing(spark, data_dir), _lake(spark, "silver")
+    refresh.landing_backfill(land, lake).collect()
+    return refresh.silver_refresh(land, lake, "all")
+
+
+def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, silver refresh, then publish gold; one row per gold object."""
+    from quantbeam.plans import refresh
+    land, lake = Landing(spark, data_dir), _lake(spark, "gold")
+    refresh.landing_backfill(land, lake).collect()
+    refresh.silver_refresh(land, lake, "all").collect()
+    return refresh.gold_publish(land, lake)
+
+
+def market_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.plans import refresh
+    return refresh.market_data_refresh(Landing(spark, data_dir), _lake(spark, "refresh"))
+
+
+def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the gold objects after a full refresh."""
+    from quantbeam.plans import refresh
+    lake = _lake(spark, "health")
+    refresh.market_data_refresh(Landing(spark, data_dir), lake)
+    return refresh.table_health(spark, lake)
+
+
+def partitioned_parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned prices written by year to a fresh folder and read back."""
+    from quantbeam.sources.storage import partitioned_parquet_write as write
+    lake = _lake(spark, "write")
+    return write(chain.clean_prices(Landing(spark, data_dir)), lake.silver("price"), ("year",), "price")
+
+
+def partitioned_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers present in the fundamentals dataset written by the silver refresh."""
+    from quantbeam import schemas
+    from quantbeam.sources.storage import distinct_tickers, partitioned_parquet_scan as scan
+    from quantbeam.sources.storage import partitioned_parquet_write as write
+    lake = _lake(spark, "scan")
+    write(chain.statement_long(Landing(spark, data_dir)), lake.silver("fundamentals"), ("ticker",), "fundamentals")
+    return distinct_tickers(scan(spark, lake.silver("fundamentals"), schemas.FUNDAMENTALS_LONG, ("ticker",)))
+
+
+def transcript_text_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantbeam.sources.storage import transcript_text_store as store
+    lake = _lake(spark, "texts")
+    return store(chain.transcript_texts(Landing(spark, data_dir)), lake.silver("transcripts"))
+
+
+EXPORT_START, EXPORT_END = "2023-01-01", "2023-03-31"
+
+
+def daily_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CSV files of the first quarter of 2023 into a fresh folder."""
+    from quantbeam.sources.storage import daily_price_export as export
+    lake = _lake(spark, "export")
+    return export(chain.clean_prices(Landing(spark, data_dir)), lake.gold("exports"), EXPORT_START, EXPORT_END)

@@ -138,3 +138,68 @@ SELECT k.ticker, k.event_date, d.content
 FROM (SELECT ticker, event_date FROM transcript_kept ORDER BY ticker, event_date LIMIT 1) k
 JOIN transcript_docs d ON d.file_path = 'transcripts/' || k.ticker || '_' || strftime(k.event_date, '%Y-%m-%d') || '.pdf'
 QUALIFY row_number() OVER (ORDER BY d.landed_at DESC, d.file_id DESC) = 1""")
+
+# --- file jobs ---
+from quantbeam.operators.coverage import SILVER_COVERAGE_CTE  # noqa: E402
+from quantbeam.operators.sentiment import sentiment_cte  # noqa: E402
+from quantbeam.plans.jobs import EXPORT_END, EXPORT_START  # noqa: E402
+from quantbeam.sources.audit import AUDIT_CTE  # noqa: E402
+
+_AUDIT = [*PRICE_FACT_CTES, *FUNDAMENTALS_CTES, *TRANSCRIPT_CTES, AUDIT_CTE]
+
+INGEST_AUDIT_SQL = with_ctes(_AUDIT, "SELECT * FROM ingest_audit")
+SILVER_COVERAGE_SQL = with_ctes([*PRICE_FACT_CTES, *FUNDAMENTALS_CTES, *TRANSCRIPT_CTES, SENTIMENT_CTE,
+                                 SILVER_COVERAGE_CTE], "SELECT * FROM silver_coverage")
+LANDING_BACKFILL_SQL = with_ctes(_AUDIT, """
+SELECT a.source, CAST(count(*) AS BIGINT) AS files, CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS loaded_files,
+       CAST(CASE a.source WHEN 'price' THEN (SELECT count(*) FROM price_raw)
+                          WHEN 'fundamental' THEN (SELECT count(*) FROM statement_index)
+                          ELSE (SELECT count(*) FROM transcript_index) END AS BIGINT) AS rows
+FROM ingest_audit a GROUP BY a.source""")
+_STORED = "stored_text AS (SELECT ticker, date, text FROM transcript_text WHERE text IS NOT NULL)"
+SILVER_REFRESH_SQL = with_ctes([*PRICE_FACT_CTES, *FUNDAMENTALS_CTES, *TRANSCRIPT_CTES, _STORED], """
+SELECT 'price' AS resource, CAST(count(*) AS BIGINT) AS rows FROM price_clean
+UNION ALL SELECT 'fundamentals', count(*) FROM statement_long
+UNION ALL SELECT 'transcripts', count(*) FROM stored_text
+UNION ALL SELECT 'sentiment', count(*) FROM stored_text""")
+PARTITIONED_PARQUET_WRITE_SQL = with_ctes(PRICE_FACT_CTES, "SELECT * FROM price_clean")
+PARTITIONED_PARQUET_SCAN_SQL = with_ctes(FUNDAMENTALS_CTES,
+                                         "SELECT DISTINCT ticker FROM statement_long WHERE ticker IS NOT NULL ORDER BY ticker")
+TRANSCRIPT_TEXT_STORE_SQL = with_ctes(_TEXT, "SELECT ticker, date, text FROM transcript_text WHERE text IS NOT NULL")
+DAILY_PRICE_EXPORT_SQL = with_ctes(PRICE_FACT_CTES, f"""
+SELECT date, ticker, open, high, low, close, adj_close, volume FROM price_clean
+WHERE date BETWEEN DATE '{EXPORT_START}' AND DATE '{EXPORT_END}'""")
+
+
+def _gold_counts() -> str:
+    ctes = [*PRICE_FACT_CTES, *_DIM, *SECTOR_CTES, *TRANSCRIPT_CTES, _STORED, sentiment_cte("stored_text"),
+            EVENTS_CTE, BUCKETS_CTE, *RISK_CTES["vol"][-1:], *RISK_CTES["mom"][-1:], *RISK_CTES["ar1"][-1:],
+            DIM_DATE_CTE, MARKET_SUMMARY_CTES[-1], SNAPSHOT_CTES[-1]]
+    objects = [("dim_date", "table", "dim_date"), ("dim_ticker", "table", "dim_ticker"),
+               ("fact_daily_price", "table", "daily_returns"),
+               ("fact_quarterly_fundamentals", "table", "fundamentals_pivot"),
+               ("fact_earnings_transcript", "table", "earnings_event_returns"),
+               ("fact_rolling_volatility", "table", "rolling_volatility"),
+               ("fact_momentum_signals", "table", "momentum_signals"),
+               ("fact_ar1_results", "table", "rolling_ar1"),
+               ("v_market_daily_summary", "view", "market_daily_summary"),
+               ("v_ticker_profile", "view", "ticker_profile"),
+               ("v_fundamental_snapshot", "view", "fundamental_snapshot"),
+               ("v_fundamental_history", "view", "daily_returns"),
+               ("v_sentiment_price_view", "view", "earnings_event_returns"),
+               ("v_sentiment_binned_returns", "view", "sentiment_binned_returns"),
+               ("v_sector_rotation", "view", "sector_rotation")]
+    body = "\nUNION ALL ".join(
+        f"SELECT '{o}' AS object, '{k}' AS kind, CAST(count(*) AS BIGINT) AS row_count FROM {src}"
+        for o, k, src in objects)
+    return with_ctes(ctes + [f"gold_counts AS ({body})"],
+                     "SELECT object, kind, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END AS status "
+                     "FROM gold_counts")
+
+
+GOLD_PUBLISH_SQL = _gold_counts()
+MARKET_DATA_REFRESH_SQL = GOLD_PUBLISH_SQL
+TABLE_HEALTH_SQL = GOLD_PUBLISH_SQL.replace(
+    "SELECT object, kind, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END AS status FROM gold_counts",
+    "SELECT object, row_count, CASE WHEN row_count > 0 THEN 'OK' ELSE 'EMPTY' END AS status, "
+    "CAST([] AS VARCHAR[]) AS missing_columns FROM gold_counts")
