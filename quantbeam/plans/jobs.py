@@ -439,3 +439,9 @@ def daily_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from quantbeam.sources.storage import daily_price_export as export
     lake = _lake(spark, "export")
     return export(chain.clean_prices(Landing(spark, data_dir)), lake.gold("exports"), EXPORT_START, EXPORT_END)
+
+
+def stream_manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume every PENDING queue message into a fresh raw layer; outcomes."""
+    from quantbeam.streaming.manifest import consume_queue
+    return consume_queue(Landing(spark, data_dir), _lake(spark, "queue"))
