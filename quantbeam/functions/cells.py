@@ -32,15 +32,18 @@ def cell_is_bad(col: Column) -> Column:
     return col.isNotNull() & ~is_decimal_text(col)
 
 
-def to_price(col: Column) -> Column:
-    """A cleaned numeric cell as decimal(18,6), rounded half up."""
-    return F.when(is_decimal_text(col),
-                  F.round(col.try_cast("decimal(38,18)"), 6).try_cast(PRICE))
+def to_price(col: Column, checked: bool = False) -> Column:
+    """A cleaned numeric cell as decimal(18,6), rounded half up (the cast
+    rounds half up).  ``checked`` skips the number test for cells already
+    known to be numbers."""
+    value = col.try_cast(PRICE)
+    return value if checked else F.when(is_decimal_text(col), value)
 
 
-def to_volume(col: Column) -> Column:
+def to_volume(col: Column, checked: bool = False) -> Column:
     """A cleaned numeric cell read as a float and truncated toward zero."""
-    return F.when(is_decimal_text(col), col.try_cast("double").try_cast("bigint"))
+    value = col.try_cast("double").try_cast("bigint")
+    return value if checked else F.when(is_decimal_text(col), value)
 
 
 def to_double(col: Column) -> Column:

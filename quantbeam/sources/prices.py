@@ -31,12 +31,18 @@ def _has_column(header: Column, name: str) -> Column:
     return F.array_contains(F.transform(F.split(header, ","), lambda h: F.trim(h)), name)
 
 
+def header_flags(files: DataFrame) -> DataFrame:
+    """Per landing, which columns its header has (computed once per file, not per line)."""
+    return files.select("file_id", "file_path", "landed_at",
+                        *[_has_column(F.col("header"), h).alias(f"__has_{c}") for h, c in HEADER_COLUMNS.items()])
+
+
 def _cells_in_header(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines with their file's header; cells of columns the header lacks are NULL."""
-    df = lines.join(files.select("file_id", "file_path", "landed_at", "header"), "file_id")
+    df = lines.join(header_flags(files), "file_id")
     out = [F.col(c) for c in ("line_id", "file_id", "line_no", "file_path", "landed_at")]
-    for header_name, col in HEADER_COLUMNS.items():
-        out.append(F.when(_has_column(F.col("header"), header_name), F.col(col)).alias(col))
+    for col in HEADER_COLUMNS.values():
+        out.append(F.when(F.col(f"__has_{col}"), F.col(col)).alias(col))
     return df.select(*out)
 
 
@@ -85,7 +91,8 @@ def price_file_ingest(files: DataFrame, lines: DataFrame, facts: DataFrame | Non
     """Raw price rows of every loadable landing, dated by the file name.
 
     A file loads whole or not at all: a file whose name has no valid date, or
-    that holds any numeric cell that is not a number, contributes no row.
+    that holds any numeric cell that is not a number, contributes no row (so
+    every cell of a loaded file is known to be a number or NULL).
     Prices are decimal(18,6) rounded half up; volume is read as a float and
     truncated; received_at is the landing time.  Each landing loads on its
     own, so rescans repeat rows (the raw layer is append-only).
@@ -99,8 +106,8 @@ def price_file_ingest(files: DataFrame, lines: DataFrame, facts: DataFrame | Non
         "line_id", "file_id",
         clean_cell("ticker").alias("ticker"),
         F.col("market_date").alias("date"),
-        *[to_price(cells[c]).alias(c) for c in PRICE_CELLS],
-        to_volume(cells["volume"]).alias("volume"),
+        *[to_price(cells[c], checked=True).alias(c) for c in PRICE_CELLS],
+        to_volume(cells["volume"], checked=True).alias("volume"),
         F.col("landed_at").alias("received_at"),
     )
 
