@@ -8,6 +8,16 @@ from quantbeam.operators.returns import PRICE_FACT_CTES
 from quantbeam.operators.risk import RISK_CTES
 from quantbeam.plans.jobs import (FUNDAMENTALS_CUTOFF, HISTORY_CUTOFF, KPI_END, KPI_START, QUARTERLY_START_YEAR,
                                   RANGE_END, RANGE_START)
+from quantbeam.operators.dimensions import DIM_DATE_CTE, DIMENSION_CTES
+from quantbeam.operators.sectors import SECTOR_CTES
+from quantbeam.operators.sentiment import BUCKETS_CTE, CORRELATION_CTE, EVENTS_CTE, SENTIMENT_CTE
+from quantbeam.plans.jobs import CATALOG_YEAR, RANKING_QUARTER, RANKING_YEAR
+from quantbeam.sources.profiles import PROFILE_CTE
+from quantbeam.sources.transcripts import TRANSCRIPT_CTES
+from quantbeam.operators.coverage import SILVER_COVERAGE_CTE
+from quantbeam.operators.sentiment import sentiment_cte
+from quantbeam.plans.jobs import EXPORT_END, EXPORT_START
+from quantbeam.sources.audit import AUDIT_CTE
 
 _RANGE = f"BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'"
 _LEAST_PRICED = "(SELECT min(ticker) FROM daily_returns)"
@@ -77,13 +87,6 @@ FROM fundamentals_pivot
 WHERE ticker = (SELECT min(ticker) FROM fundamentals_pivot) AND year(fiscal_date) >= {QUARTERLY_START_YEAR}
 ORDER BY fiscal_date DESC""")
 
-# --- dimensions, sectors, text and tickers ---
-from quantbeam.operators.dimensions import DIM_DATE_CTE, DIMENSION_CTES  # noqa: E402
-from quantbeam.operators.sectors import SECTOR_CTES  # noqa: E402
-from quantbeam.operators.sentiment import BUCKETS_CTE, CORRELATION_CTE, EVENTS_CTE, SENTIMENT_CTE  # noqa: E402
-from quantbeam.plans.jobs import CATALOG_YEAR, RANKING_QUARTER, RANKING_YEAR  # noqa: E402
-from quantbeam.sources.profiles import PROFILE_CTE  # noqa: E402
-from quantbeam.sources.transcripts import TRANSCRIPT_CTES  # noqa: E402
 
 _DIM = [*FUNDAMENTALS_CTES, PROFILE_CTE, *DIMENSION_CTES]
 _SECTORS = [*PRICE_FACT_CTES, *_DIM, *SECTOR_CTES]
@@ -139,11 +142,6 @@ FROM (SELECT ticker, event_date FROM transcript_kept ORDER BY ticker, event_date
 JOIN transcript_docs d ON d.file_path = 'transcripts/' || k.ticker || '_' || strftime(k.event_date, '%Y-%m-%d') || '.pdf'
 QUALIFY row_number() OVER (ORDER BY d.landed_at DESC, d.file_id DESC) = 1""")
 
-# --- file jobs ---
-from quantbeam.operators.coverage import SILVER_COVERAGE_CTE  # noqa: E402
-from quantbeam.operators.sentiment import sentiment_cte  # noqa: E402
-from quantbeam.plans.jobs import EXPORT_END, EXPORT_START  # noqa: E402
-from quantbeam.sources.audit import AUDIT_CTE  # noqa: E402
 
 _AUDIT = [*PRICE_FACT_CTES, *FUNDAMENTALS_CTES, *TRANSCRIPT_CTES, AUDIT_CTE]
 

@@ -197,6 +197,7 @@ def test_price_ingest_whole_file_or_nothing(spark):
         (2, "prices/f/price_2024-03-05.csv", dt.datetime(2024, 3, 5), "Date,Ticker,Open,High,Low,Close,Adj Close,Volume"),
         (3, "prices/f/price_20240306.csv", dt.datetime(2024, 3, 6), "Date,Ticker,Open,High,Low,Close,Adj Close,Volume"),
     ], schemas.PRICE_FILES)
+    # Made-up price lines for the test; file 2 carries a deliberately unreadable cell.
     lines = spark.createDataFrame([
         (10, 1, 1, "03/01/2024", "AAA", " 10.0 ", "10.6", "9.8", "61.560001373291016", None, "1200.0"),
         (11, 1, 2, "2024-03-04", "BBB", "NaN", "n/a", "", None, None, "-7.9"),
@@ -231,6 +232,7 @@ def test_lookups_raise(spark):
 
 def test_text_extract_errors(spark):
     from quantbeam.sources.transcripts import transcript_file_index, transcript_text_extract
+    # Made-up transcript bytes for the test; BBB is deliberately not valid UTF-8.
     docs = spark.createDataFrame([
         (1, "transcripts/AAA_2023-01-02.pdf", dt.datetime(2023, 1, 2), bytearray("  Page one — é \f\f page two\n".encode())),
         (2, "transcripts/BBB_2023-01-02.pdf", dt.datetime(2023, 1, 2), bytearray(b"\xff\xfe bad")),
