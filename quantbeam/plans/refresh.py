@@ -219,29 +219,33 @@ class EmptySilverError(RuntimeError):
     """Raised when the cleaned layer holds no price, fundamentals or sentiment rows."""
 
 
-def gold_tables(landing: Landing, lake: Lake) -> dict[str, DataFrame]:
-    """The eight gold tables as lazy DataFrames over the silver layer."""
+def gold_base_tables(landing: Landing, lake: Lake) -> dict[str, DataFrame]:
+    """The dimensions and the two base facts, as lazy DataFrames over silver."""
     from quantbeam.operators.dimensions import dim_date, dim_ticker, profile_pivot
     from quantbeam.operators.fundamentals import fundamentals_pivot
     from quantbeam.operators.returns import daily_returns
-    from quantbeam.operators.risk import momentum_signals, rolling_ar1, rolling_volatility
-    from quantbeam.operators.sentiment import earnings_event_returns
     from quantbeam.operators.tickers import ticker_list
     from quantbeam.sources.profiles import profile_key_values
     from quantbeam.sources.storage import distinct_tickers
     spark = landing.spark
-    price = read_silver(spark, lake, "price")
     long = read_silver(spark, lake, "fundamentals")
     tickers = distinct_tickers(long)
     if tickers.isEmpty():
         tickers = ticker_list(landing.ticker_list_rows).select(F.col("tickers").alias("ticker"))
-    fact = daily_returns(price)
     return {
         "dim_date": dim_date(spark),
         "dim_ticker": dim_ticker(tickers, landing.profile_files, profile_pivot(profile_key_values(landing.profile_files))),
-        "fact_daily_price": fact,
+        "fact_daily_price": daily_returns(read_silver(spark, lake, "price")),
         "fact_quarterly_fundamentals": fundamentals_pivot(long),
-        "fact_earnings_transcript": earnings_event_returns(read_silver(spark, lake, "sentiment"), fact),
+    }
+
+
+def gold_derived_tables(landing: Landing, lake: Lake, fact: DataFrame) -> dict[str, DataFrame]:
+    """Tables built on the written daily fact."""
+    from quantbeam.operators.risk import momentum_signals, rolling_ar1, rolling_volatility
+    from quantbeam.operators.sentiment import earnings_event_returns
+    return {
+        "fact_earnings_transcript": earnings_event_returns(read_silver(landing.spark, lake, "sentiment"), fact),
         "fact_rolling_volatility": rolling_volatility(fact),
         "fact_momentum_signals": momentum_signals(fact),
         "fact_ar1_results": rolling_ar1(fact),
@@ -280,8 +284,16 @@ def gold_publish(landing: Landing, lake: Lake) -> DataFrame:
     spark = landing.spark
     if all(read_silver(spark, lake, r).isEmpty() for r in ("price", "fundamentals", "sentiment")):
         raise EmptySilverError("silver price, fundamentals and sentiment are all empty")
-    for name, df in gold_tables(landing, lake).items():
+    for name, df in gold_base_tables(landing, lake).items():
         df.write.mode("overwrite").parquet(lake.gold(name))
+    # The written fact, shuffled by ticker once and kept, feeds the per-ticker windows of the
+    # three rolling tables without recomputing the fact or shuffling it again per table.
+    fact = read_gold(spark, lake, "fact_daily_price").repartition("ticker").persist()
+    try:
+        for name, df in gold_derived_tables(landing, lake, fact).items():
+            df.write.mode("overwrite").parquet(lake.gold(name))
+    finally:
+        fact.unpersist()
     for name, df in gold_views(spark, lake).items():
         df.createOrReplaceTempView(name)
     return object_counts(spark, lake)
