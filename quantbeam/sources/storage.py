@@ -48,11 +48,14 @@ def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[s
                               dataset: str = "price") -> DataFrame:
     """Replace the dataset at ``path`` with ``df``, partitioned by ``partition_by``.
 
-    Rows are shuffled by the partition columns first, so each task writes
-    whole partitions and every partition folder gets few files; within a
-    task rows are sorted by the leading key columns for tight row-group
-    statistics.  An empty price or fundamentals input leaves the old output
-    in place.  Returns the dataset read back with the input's schema.
+    Rows are shuffled by the partition columns together with one
+    high-cardinality key (ticker, or a date when ticker is the partition
+    column), so a large partition value (a whole year, or one busy ticker) is
+    written by many tasks in parallel while each task still writes few
+    folders.  Within a task rows are sorted by the key columns for tight
+    row-group statistics.  An empty price or fundamentals input leaves the
+    old output in place.  Returns the dataset read back with the input's
+    schema.
     """
     spark = df.sparkSession
     schema = df.schema
@@ -61,10 +64,11 @@ def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[s
             return partitioned_parquet_scan(spark, path, schema, partition_by)
         return spark.createDataFrame([], schema)
     out = _derived(df, partition_by)
-    sort_cols = [c for c in ("ticker", "date", "event_date") if c in out.columns and c not in partition_by]
-    out = out.repartition(*partition_by) if partition_by else out
-    if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
+    keys = [c for c in ("ticker", "date", "event_date", "period_date") if c in out.columns and c not in partition_by]
+    if partition_by:
+        out = out.repartition(*partition_by, *keys[:1])
+    if keys:
+        out = out.sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

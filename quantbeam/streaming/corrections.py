@@ -52,7 +52,7 @@ def stream_price_corrections(spark: SparkSession, arrivals: str, price_lines: Da
         if not touched:
             return
         rebuilt = price_dedup_latest(_read_raw(spark, raw_path).where(F.col("date").isin(*touched)))
-        (rebuilt.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebuilt.repartition("date", "ticker").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(clean_path))
 
     query = (feed_stream(spark, arrivals, "price_files", max_files_per_trigger).writeStream
