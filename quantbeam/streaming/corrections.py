@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from quantbeam import schemas
 from quantbeam.operators.dedup import price_dedup_latest
 from quantbeam.sources.prices import price_file_ingest
-from quantbeam.streaming.files import feed_stream
+from quantbeam.streaming.files import feed_stream, lines_of
 
 RAW_BY_DATE = T.StructType([*(f for f in schemas.RAW_PRICE.fields if f.name != "date"),
                             T.StructField("batch", T.LongType()), T.StructField("date", T.DateType())])
@@ -41,7 +41,7 @@ def stream_price_corrections(spark: SparkSession, arrivals: str, price_lines: Da
     """Run the correction stream over all arrivals and return the cleaned prices."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
-        lines = price_lines.join(files.select("file_id"), "file_id", "left_semi")
+        lines = lines_of(files, price_lines)
         raw = price_file_ingest(files, lines)
         batch_dir = f"{raw_path}/batch={batch_id}"
         raw.write.mode("overwrite").partitionBy("date").parquet(batch_dir)

@@ -31,6 +31,23 @@ FEEDS = {
 }
 
 
+# Largest number of file ids pushed into the Parquet scan of the lines as an IN filter.
+PUSHDOWN_IDS = 10_000
+
+
+def lines_of(files: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """The price lines of a batch's files.
+
+    A batch of at most ``PUSHDOWN_IDS`` files pushes its file ids into the
+    Parquet scan (row groups of other files are skipped); a larger batch
+    uses a semi-join instead.
+    """
+    ids = [r["file_id"] for r in files.select("file_id").limit(PUSHDOWN_IDS + 1).collect()]
+    if len(ids) <= PUSHDOWN_IDS:
+        return price_lines.where(F.col("file_id").isin(ids))
+    return price_lines.join(files.select("file_id"), "file_id", "left_semi")
+
+
 def _batch_path(base: str, feed: str, batch_id: int) -> str:
     return f"{base}/run_id={feed}-{batch_id:010d}"
 
@@ -57,7 +74,7 @@ def stream_file_ingest(spark: SparkSession, arrivals: str, price_lines: DataFram
     """
     def prices(batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
-        lines = price_lines.join(files.select("file_id"), "file_id", "left_semi")
+        lines = lines_of(files, price_lines)
         facts = price_file_facts(files, lines).persist()
         _write_batch(price_file_ingest(files, lines, facts), lake.raw("price"), "price", batch_id)
         _write_batch(price_audit(files, lines, facts), lake.raw("audit"), "price", batch_id)
