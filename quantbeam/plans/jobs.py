@@ -42,18 +42,22 @@ def market_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualized 20- and 60-row volatility and 20-row mean return per ticker and date."""
     return risk.rolling_volatility(chain.price_fact(Landing(spark, data_dir)))
 
 
 def momentum_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5/20/60-row momentum, distance from moving averages and a trend label."""
     return risk.momentum_signals(chain.price_fact(Landing(spark, data_dir)))
 
 
 def rolling_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling AR(1) of daily returns over the previous 60 return pairs."""
     return risk.rolling_ar1(chain.price_fact(Landing(spark, data_dir)))
 
 
 def price_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per quality-rule violation of the cleaned prices."""
     return quality.price_quality_issues(chain.clean_prices(Landing(spark, data_dir)))
 
 
@@ -129,45 +133,54 @@ def ticker_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling volatility of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
     fact = chain.price_fact(Landing(spark, data_dir))
     return serving.ticker_volatility(risk.rolling_volatility(fact), _least(fact), RANGE_START, RANGE_END)
 
 
 def ticker_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling AR(1) results of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
     fact = chain.price_fact(Landing(spark, data_dir))
     return serving.ticker_ar1(risk.rolling_ar1(fact), _least(fact), RANGE_START, RANGE_END)
 
 
 def ticker_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Momentum signals of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
     fact = chain.price_fact(Landing(spark, data_dir))
     return serving.ticker_momentum(risk.momentum_signals(fact), _least(fact), RANGE_START, RANGE_END)
 
 
 def statement_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index row per landed statement file (ticker, report, frequency, first period)."""
     return chain.statement_index(Landing(spark, data_dir))
 
 
 def statement_index_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest statement landing per ticker, report type, frequency and fiscal date."""
     return chain.statement_kept(Landing(spark, data_dir))
 
 
 def statement_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long (metric, period, value) rows of the kept statement files."""
     return chain.statement_long(Landing(spark, data_dir))
 
 
 def fundamentals_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures per ticker and fiscal date."""
     return chain.fundamentals_fact(Landing(spark, data_dir))
 
 
 def fundamental_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-period headline figures per ticker."""
     from quantbeam.operators.fundamentals import fundamental_snapshot as snapshot
     return snapshot(chain.fundamentals_fact(Landing(spark, data_dir)))
 
 
 def fundamental_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily price row with its point-in-time statement."""
     from quantbeam.operators.fundamentals import fundamental_history as history
     land = Landing(spark, data_dir)
     return history(chain.price_fact(land), chain.fundamentals_fact(land))
@@ -181,6 +194,7 @@ def fundamentals_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest fundamentals snapshot of the least ticker with fundamentals."""
     from quantbeam.operators.fundamentals import fundamental_snapshot as snapshot
     from quantbeam.plans import serving
     snap = snapshot(chain.fundamentals_fact(Landing(spark, data_dir)))
@@ -197,6 +211,7 @@ def ticker_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pivoted fundamentals of the least ticker from 2018 on, newest first."""
     from quantbeam.plans import serving
     fact = chain.fundamentals_fact(Landing(spark, data_dir))
     return serving.ticker_quarterly(fact, _least(fact), QUARTERLY_START_YEAR)
@@ -207,11 +222,13 @@ CATALOG_YEAR = 2023
 
 
 def profile_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(ticker, metric, value) rows of every profile landing."""
     from quantbeam.sources.profiles import profile_csv_scan as scan
     return scan(Landing(spark, data_dir).profile_files)
 
 
 def profile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company name, sector and industry of each complete profile landing."""
     return chain.profiles(Landing(spark, data_dir))
 
 
@@ -222,6 +239,7 @@ def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker dimension: one current version per ticker."""
     return chain.ticker_dim(Landing(spark, data_dir))
 
 
@@ -232,18 +250,21 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last trading day of the default calendar."""
     from quantbeam.operators.dimensions import dim_date as calendar
     from quantbeam.plans import serving
     return serving.calendar_bounds(calendar(spark))
 
 
 def calendar_trading_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar trading dates of the first half of 2023."""
     from quantbeam.operators.dimensions import dim_date as calendar
     from quantbeam.plans import serving
     return serving.calendar_trading_dates(calendar(spark), RANGE_START, RANGE_END)
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar rows of the first half of 2023, without the trading-day number."""
     from quantbeam.operators.dimensions import dim_date as calendar
     from quantbeam.plans import serving
     return serving.trading_calendar(calendar(spark), RANGE_START, RANGE_END)
@@ -259,10 +280,12 @@ def current_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_quarterly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector statistics per calendar quarter."""
     return chain.sector_stats(Landing(spark, data_dir))
 
 
 def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sectors ranked within each quarter by quarter-over-quarter change."""
     return chain.rotation(Landing(spark, data_dir))
 
 
@@ -273,42 +296,51 @@ def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_quarter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector rotation rows of the newest quarter, by rank."""
     from quantbeam.plans import serving
     return serving.latest_quarter_ranking(chain.rotation(Landing(spark, data_dir)))
 
 
 def ticker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest price snapshot per ticker with its current company name and sector."""
     from quantbeam.operators.sectors import ticker_profile as profile
     land = Landing(spark, data_dir)
     return profile(chain.price_fact(land), chain.ticker_dim(land))
 
 
 def transcript_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index row per landed transcript file, with the MD5 of its bytes."""
     return chain.transcript_index(Landing(spark, data_dir))
 
 
 def transcript_index_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest transcript landing per ticker and call date."""
     return chain.transcript_kept(Landing(spark, data_dir))
 
 
 def transcript_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every kept transcript, with an error for unreadable files."""
     return chain.transcript_texts(Landing(spark, data_dir))
 
 
 def transcript_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon polarity and subjectivity of every extracted transcript."""
     return chain.sentiment(Landing(spark, data_dir))
 
 
 def earnings_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored call with the close on its date and the forward returns."""
     return chain.earnings_events(Landing(spark, data_dir))
 
 
 def sentiment_binned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward-return statistics per sentiment bucket."""
     from quantbeam.operators.sentiment import sentiment_binned_returns as buckets
     return buckets(chain.earnings_events(Landing(spark, data_dir)))
 
 
 def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of call polarity with the 1- and 5-day forward returns."""
     from quantbeam.operators.sentiment import sentiment_return_correlation as correlation
     return correlation(chain.earnings_events(Landing(spark, data_dir)))
 
@@ -320,6 +352,7 @@ def sentiment_price_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_buckets_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment bucket statistics ordered by bucket name."""
     from quantbeam.operators.sentiment import sentiment_binned_returns as buckets
     from quantbeam.plans import serving
     return serving.sentiment_buckets_sorted(buckets(chain.earnings_events(Landing(spark, data_dir))))
@@ -342,11 +375,13 @@ def transcript_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw ticker values, uncleaned, ascending."""
     from quantbeam.operators.tickers import ticker_list as listing
     return listing(Landing(spark, data_dir).ticker_list_rows)
 
 
 def ticker_universe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned ticker universe, ascending."""
     from quantbeam.operators.tickers import ticker_universe_clean as universe
     return universe(Landing(spark, data_dir).ticker_list_rows)
 
@@ -367,6 +402,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage figures of the cleaned price, fundamentals and transcript datasets."""
     from quantbeam.operators.coverage import silver_coverage as coverage
     land = Landing(spark, data_dir)
     return coverage(chain.clean_prices(land), chain.statement_long(land), chain.sentiment(land))
@@ -396,6 +432,7 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, silver refresh and gold publish into a fresh lake; gold object rows."""
     from quantbeam.plans import refresh
     return refresh.market_data_refresh(Landing(spark, data_dir), _lake(spark, "refresh"))
 
@@ -426,6 +463,7 @@ def partitioned_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transcript_text_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted transcript texts stored in a fresh text store and read back."""
     from quantbeam.sources.storage import transcript_text_store as store
     lake = _lake(spark, "texts")
     return store(chain.transcript_texts(Landing(spark, data_dir)), lake.silver("transcripts"))
