@@ -15,7 +15,12 @@ def build_session(master: str | None = None, app_name: str = "quantbeam",
 
     All timestamps are UTC and adaptive execution is on, so that skewed
     joins are split and small shuffle outputs are broadcast only after their
-    size has been measured at run time.
+    size has been measured at run time.  On a large cluster leave
+    ``shuffle_partitions`` unset and size it in the cluster configuration
+    instead: a few times the total executor cores, with adaptive coalescing
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``, e.g. 256m) merging
+    small partitions, and ``spark.sql.files.maxPartitionBytes`` near the
+    Parquet row-group size so scans split evenly.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
