@@ -54,3 +54,11 @@ def to_double(col: Column) -> Column:
 def iso_date(col: Column) -> Column:
     """A yyyy-MM-dd text as a date, NULL when it is not a valid date."""
     return F.try_to_date(col, ISO_DATE)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))

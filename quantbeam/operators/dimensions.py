@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quantbeam.functions.cells import utc_date
 from quantbeam.operators.dedup import latest_by
 
 OPEN_END = dt.date(2099, 12, 31)
@@ -101,7 +102,7 @@ def profile_pivot(kv: DataFrame) -> DataFrame:
     return (kv.groupBy("file_id", "ticker", "received_at").agg(*aggs)
             .where(F.col("__keys") == 3)
             .select("file_id", "ticker", "company_name", "sector", "industry",
-                    F.to_date("received_at").alias("report_date")))
+                    utc_date(F.col("received_at")).alias("report_date")))
 
 
 def scd2_history(obs: DataFrame, valid_from: str = "last") -> DataFrame:

@@ -263,3 +263,18 @@ def test_no_python_udf_and_no_nested_loop(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_report_date_ignores_session_time_zone(spark):
+    from quantbeam.operators.dimensions import profile_pivot
+    kv = spark.createDataFrame([(1, "T", 1, "shortName", "Co", dt.datetime(2022, 1, 5, 3, 0)),
+                                (1, "T", 2, "sector", "S", dt.datetime(2022, 1, 5, 3, 0)),
+                                (1, "T", 3, "industry", "I", dt.datetime(2022, 1, 5, 3, 0))],
+                               "file_id long, ticker string, line_no long, metric string, value string, "
+                               "received_at timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert profile_pivot(kv).first().report_date == dt.date(2022, 1, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
