@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, *, share: flo
     slot = lambda finish: F.floor(finish / (finish + F.lit(level)) * TIME_SLOTS)
     last = _end_of_budget(served(narrow), slot, budget)
     inside = lambda finish: (slot(finish) < last[0]) | (
-        (slot(finish) == last[0]) & (F.struct(finish, F.col("__place")) <= F.struct(F.lit(last[1]), F.lit(last[2]))))
+        (slot(finish) == last[0]) & (F.struct(finish, F.col("__place")) <= F.struct(F.lit(last[1]), F.lit(last[2]).cast("long"))))
     mixed = served(queue).withColumn("copies", F.size(F.filter("__finish", inside)))
     return mixed.select(
         *columns, "size", "source_size", "target", "copies",
