@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def round_half_up(col: Column, places: int) -> Column:
     """Round a double half away from zero on its binary value.
 
-    Computed as sign(x) * floor(|x| * 10^n + 0.5) / 10^n, which gives the
-    same bits in any engine with IEEE doubles; ``+ 0.0`` turns -0.0 into 0.0.
+    Computed as sign(x) * round(|x| * 10^n) / 10^n in doubles, so that large
+    values keep their size; ``+ 0.0`` turns -0.0 into 0.0.
     """
     scale = float(10 ** places)
     x = col.cast("double")
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale) + F.lit(0.0)
+    return F.signum(x) * F.round(F.abs(x) * F.lit(scale), 0) / F.lit(scale) + F.lit(0.0)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

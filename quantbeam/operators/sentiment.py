@@ -23,8 +23,9 @@ def transcript_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     blank = is_blank(F.col("text"))
     per_call = texts.select("ticker", F.col("date").alias("event_date"), blank.alias("__blank"),
-                            F.when(~blank, F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)).alias("__tokens"))
-    base = per_call.select("ticker", "event_date", "__blank", F.explode_outer("__tokens").alias("__token"))
+                            F.when(~blank, F.regexp_extract_all("text", F.lit(TOKEN), 0)).alias("__tokens"))
+    base = per_call.select("ticker", "event_date", "__blank", F.explode_outer("__tokens").alias("__token")
+                           ).withColumn("__token", F.lower("__token"))
     lex = F.broadcast(lexicon.select(F.col("word").alias("__token"), "polarity", "subjectivity"))
     scored = base.join(lex, "__token", "left")
     agg = scored.groupBy("ticker", "event_date", "__blank").agg(
@@ -96,7 +97,7 @@ def _sql(source: str = "transcript_text"):
     sentiment = f"""
 sentiment_tokens AS (
   SELECT ticker, date AS event_date, {blank} AS blank,
-         unnest(CASE WHEN NOT {blank} THEN regexp_extract_all(lower(text), '[\\p{{L}}'']+') END) AS token
+         lower(unnest(CASE WHEN NOT {blank} THEN regexp_extract_all(text, '[\\p{{L}}'']+') END)) AS token
   FROM {source}
 ),
 sentiment_calls AS (

@@ -41,23 +41,19 @@ def transcripts_in_universe(calls: DataFrame, universe: DataFrame, done: DataFra
     return rows
 
 
-def price_wide_to_long(wide: DataFrame, date_col: str = "Date") -> DataFrame:
+def price_wide_to_long(wide: DataFrame) -> DataFrame:
     """Stack a date-by-(ticker, field) matrix into one row per date and ticker.
 
-    ``wide`` has the date column and one struct column per ticker, named by
-    the ticker, with fields Open, High, Low, Close, Adj Close and Volume.
-    Each row is stacked with ``inline`` (no shuffle); rows whose six values
-    are all NULL are dropped, as they stand for a ticker absent that day.
+    A row of ``wide`` holds a ``Date`` and in ``cells`` the matrix cells of some
+    tickers: structs of Ticker, Open, High, Low, Close, Adj Close and Volume.  A
+    date may be split over several rows, so any number of tickers fits.  Each
+    row is stacked where it lies; cells whose six values are all NULL are
+    dropped, as they stand for a ticker absent that day.
     """
-    tickers = [c for c in wide.columns if c != date_col]
-    stacked = F.inline(F.array(*[
-        F.struct(F.lit(t).alias("ticker"), *[F.col(f"`{t}`")[k].alias(v) for k, v in PRICE_FIELDS.items()])
-        for t in tickers]))
-    out = wide.select(F.col(date_col).alias("date"), stacked)
-    any_value = None
-    for v in PRICE_FIELDS.values():
-        any_value = F.col(v).isNotNull() if any_value is None else any_value | F.col(v).isNotNull()
-    return out.where(any_value).select("date", "ticker", *PRICE_FIELDS.values())
+    cells = wide.select(F.col("Date").alias("date"), F.explode("cells").alias("cell"))
+    out = cells.select("date", F.col("cell.Ticker").alias("ticker"),
+                       *[F.col("cell")[k].alias(v) for k, v in PRICE_FIELDS.items()])
+    return out.where(F.coalesce(*[F.col(v).cast("double") for v in PRICE_FIELDS.values()]).isNotNull())
 
 
 TICKER_LIST_SQL = "SELECT DISTINCT tickers FROM ticker_list_rows WHERE tickers IS NOT NULL ORDER BY tickers"

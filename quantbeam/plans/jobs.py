@@ -301,6 +301,19 @@ def latest_quarter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.latest_quarter_ranking(chain.rotation(Landing(spark, data_dir)))
 
 
+def sector_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector and year against quarter: the change in average close."""
+    from quantbeam.operators.sectors import sector_heatmap as heatmap
+    return heatmap(chain.rotation(Landing(spark, data_dir)))
+
+
+def ticker_momentum_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers ranked by 20-day momentum within their current sector on every date."""
+    from quantbeam.operators.sectors import momentum_ranking
+    land = Landing(spark, data_dir)
+    return momentum_ranking(risk.momentum_signals(chain.price_fact(land)), chain.ticker_dim(land))
+
+
 def ticker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest price snapshot per ticker with its current company name and sector."""
     from quantbeam.operators.sectors import ticker_profile as profile
@@ -469,11 +482,11 @@ def transcript_text_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(chain.transcript_texts(Landing(spark, data_dir)), lake.silver("transcripts"))
 
 
-EXPORT_START, EXPORT_END = "2023-01-01", "2023-03-31"
+EXPORT_START, EXPORT_END = "1970-01-01", "2099-12-31"
 
 
 def daily_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily CSV files of the first quarter of 2023 into a fresh folder."""
+    """Daily CSV files of the whole price history into a fresh folder."""
     from quantbeam.sources.storage import daily_price_export as export
     lake = _lake(spark, "export")
     return export(chain.clean_prices(Landing(spark, data_dir)), lake.gold("exports"), EXPORT_START, EXPORT_END)

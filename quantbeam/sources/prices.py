@@ -104,7 +104,7 @@ def price_file_ingest(files: DataFrame, lines: DataFrame, facts: DataFrame | Non
     cells = {c: clean_cell(c) for c in NUMERIC_CELLS}
     return df.select(
         "line_id", "file_id",
-        clean_cell("ticker").alias("ticker"),
+        F.col("ticker"),
         F.col("market_date").alias("date"),
         *[to_price(cells[c], checked=True).alias(c) for c in PRICE_CELLS],
         to_volume(cells["volume"], checked=True).alias("volume"),
@@ -161,7 +161,7 @@ price_file_facts AS (
     prices = ", ".join(f"{s.price(_price_cell_sql(c, names[c]))} AS {c}" for c in PRICE_CELLS)
     raw = f"""
 price_raw AS (
-  SELECT l.line_id, l.file_id, {s.clean('l.ticker')} AS ticker, f.market_date AS date, {prices},
+  SELECT l.line_id, l.file_id, l.ticker, f.market_date AS date, {prices},
          {s.volume(_price_cell_sql('volume', 'Volume'))} AS volume, f.landed_at AS received_at
   FROM price_lines l JOIN price_file_facts f ON f.file_id = l.file_id
   WHERE f.market_date IS NOT NULL AND f.bad_cells = 0

@@ -145,11 +145,13 @@ def daily_price_export(prices: DataFrame, out: str, start, end,
     staging = f"{out.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (rows.select(F.col("date").alias("__day"), *[F.col(c).alias(h) for c, h in zip(EXPORT_COLUMNS, EXPORT_HEADER)])
      .repartition("__day").sortWithinPartitions("Ticker")
-     .write.mode("overwrite").partitionBy("__day").option("header", True).csv(staging))
+     .write.mode("overwrite").partitionBy("__day").option("header", True).option("maxRecordsPerFile", 0)
+     .csv(staging))
     fs, stage_path = _fs(spark, staging)
     written = []
     jvm = spark.sparkContext._jvm
-    for day_dir in fs.listStatus(stage_path):
+    # In date order, so that a stopped run leaves no earlier date behind its resume mark.
+    for day_dir in sorted(fs.listStatus(stage_path), key=lambda s: s.getPath().getName()):
         name = day_dir.getPath().getName()
         if not name.startswith("__day="):
             continue

@@ -31,20 +31,8 @@ FEEDS = {
 }
 
 
-# Largest number of file ids pushed into the Parquet scan of the lines as an IN filter.
-PUSHDOWN_IDS = 10_000
-
-
 def lines_of(files: DataFrame, price_lines: DataFrame) -> DataFrame:
-    """The price lines of a batch's files.
-
-    A batch of at most ``PUSHDOWN_IDS`` files pushes its file ids into the
-    Parquet scan (row groups of other files are skipped); a larger batch
-    uses a semi-join instead.
-    """
-    ids = [r["file_id"] for r in files.select("file_id").limit(PUSHDOWN_IDS + 1).collect()]
-    if len(ids) <= PUSHDOWN_IDS:
-        return price_lines.where(F.col("file_id").isin(ids))
+    """The price lines of a batch's files."""
     return price_lines.join(files.select("file_id"), "file_id", "left_semi")
 
 
