@@ -5,7 +5,7 @@ from quantbeam.functions.sqltext import with_ctes
 from quantbeam.operators.fundamentals import FUNDAMENTALS_CTES, HISTORY_CTE, SNAPSHOT_CTES
 from quantbeam.operators.market import MARKET_SUMMARY_CTES
 from quantbeam.operators.returns import PRICE_FACT_CTES
-from quantbeam.operators.risk import RISK_CTES
+from quantbeam.operators.risk import AR1_CTES
 from quantbeam.plans.jobs import (FUNDAMENTALS_CUTOFF, HISTORY_CUTOFF, KPI_END, KPI_START, QUARTERLY_START_YEAR,
                                   RANGE_END, RANGE_START)
 from quantbeam.operators.dimensions import DIM_DATE_CTE, DIMENSION_CTES
@@ -51,14 +51,20 @@ TICKER_PRICE_RANGE_SQL = with_ctes(PRICE_FACT_CTES, f"""
 SELECT ticker, date, open, high, low, close, adj_close, volume, daily_return, next_1d_return, next_5d_return
 FROM daily_returns WHERE ticker = {_LEAST_PRICED} AND date {_RANGE} ORDER BY date""")
 
-TICKER_VOLATILITY_SQL = with_ctes(RISK_CTES["vol"], f"""
-SELECT * FROM rolling_volatility WHERE ticker = {_LEAST_PRICED} AND date {_RANGE} ORDER BY date""")
 
-TICKER_AR1_SQL = with_ctes(RISK_CTES["ar1"], f"""
+# Rows of the volatility and momentum tables, for row counts only.
+SIGNAL_ROWS_CTE = """
+signal_frames AS (
+  SELECT count(daily_return) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS returns,
+         lag(close, 5) OVER t + lag(close, 20) OVER t + lag(close, 60) OVER t AS lags
+  FROM daily_returns WINDOW t AS (PARTITION BY ticker ORDER BY date)
+),
+rolling_volatility AS (SELECT returns FROM signal_frames WHERE returns >= 2),
+momentum_signals AS (SELECT lags FROM signal_frames WHERE lags IS NOT NULL)"""
+
+TICKER_AR1_SQL = with_ctes(AR1_CTES, f"""
 SELECT * FROM rolling_ar1 WHERE ticker = {_LEAST_PRICED} AND date {_RANGE} ORDER BY date""")
 
-TICKER_MOMENTUM_SQL = with_ctes(RISK_CTES["mom"], f"""
-SELECT * FROM momentum_signals WHERE ticker = {_LEAST_PRICED} AND date {_RANGE} ORDER BY date""")
 
 STATEMENT_FILE_INDEX_SQL = with_ctes(FUNDAMENTALS_CTES, "SELECT * FROM statement_index")
 STATEMENT_INDEX_DEDUP_SQL = with_ctes(FUNDAMENTALS_CTES, "SELECT * FROM statement_kept")
@@ -171,7 +177,7 @@ WHERE date BETWEEN DATE '{EXPORT_START}' AND DATE '{EXPORT_END}'""")
 
 def _gold_counts() -> str:
     ctes = [*PRICE_FACT_CTES, *_DIM, *SECTOR_CTES, *TRANSCRIPT_CTES, _STORED, sentiment_cte("stored_text"),
-            EVENTS_CTE, BUCKETS_CTE, *RISK_CTES["vol"][-1:], *RISK_CTES["mom"][-1:], *RISK_CTES["ar1"][-1:],
+            EVENTS_CTE, BUCKETS_CTE, SIGNAL_ROWS_CTE, *AR1_CTES[-1:],
             DIM_DATE_CTE, MARKET_SUMMARY_CTES[-1], SNAPSHOT_CTES[-1]]
     objects = [("dim_date", "table", "dim_date"), ("dim_ticker", "table", "dim_ticker"),
                ("fact_daily_price", "table", "daily_returns"),

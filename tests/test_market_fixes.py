@@ -1,11 +1,14 @@
 """Hand-computed cases of the price, sentiment and sector jobs."""
 
 import datetime as dt
+from decimal import Decimal
+from statistics import mean, stdev
 
+import pytest
 from pyspark.sql import functions as F
 
 from quantbeam.functions.numeric import round_half_up
-from quantbeam.operators import sectors, tickers
+from quantbeam.operators import risk, sectors, tickers
 from quantbeam.operators.sentiment import transcript_sentiment
 from quantbeam.sources.prices import price_file_ingest
 from quantbeam.sources.storage import daily_price_export
@@ -82,3 +85,31 @@ def test_momentum_ranks_within_current_sector(spark):
                                 "ticker string, sector string, is_current boolean")
     got = {r.ticker: (r.sector, r.momentum_rank) for r in sectors.momentum_ranking(signals, dim).collect()}
     assert got == {"A": ("X", 3), "B": ("X", 1), "C": ("X", 1), "D": ("X", 4), "E": (None, 1)}
+
+
+def test_rolling_tables_match_plain_python(spark):
+    """One made-up ticker with gaps, recomputed row by row."""
+    days = [dt.date(2023, 1, 1) + dt.timedelta(n) for n in range(90)]
+    closes = [None if n % 17 == 5 else Decimal(100 + (n * 37) % 23) for n in range(90)]
+    returns = [None if n % 11 == 0 else ((n * 29) % 13 - 6) / 100 for n in range(90)]
+    fact = spark.createDataFrame([("A", *r) for r in zip(days, closes, returns)],
+                                 "ticker string, date date, close decimal(18,6), daily_return double")
+    vol = {r.date: (r.annualized_vol_20d, r.annualized_vol_60d, r.annualized_return_20d)
+           for r in risk.rolling_volatility(fact).collect()}
+    mom = {r.date: (r.momentum_20d, r.dist_pct_from_ma20, r.trend_signal) for r in risk.momentum_signals(fact).collect()}
+    for n, day in enumerate(days):
+        short = [r for r in returns[max(0, n - 19):n + 1] if r is not None]
+        long = [r for r in returns[max(0, n - 59):n + 1] if r is not None]
+        assert (day in vol) == (len(short) > 1)
+        if day in vol:
+            want = (stdev(short) * 252 ** 0.5, stdev(long) * 252 ** 0.5, mean(short) * 252)
+            assert vol[day] == pytest.approx(want, abs=1e-6)
+        lags = [closes[n - k] if n >= k else None for k in (5, 20, 60)]
+        assert (day in mom) == all(x is not None for x in lags)
+        if day in mom and closes[n] is not None:
+            near, far = (mean(c for c in closes[n - k:n + 1] if c is not None) for k in (19, 59))
+            above, over = closes[n] > near, closes[n] > far
+            trend = {(True, True): "STRONG_UPTREND", (False, False): "STRONG_DOWNTREND", (True, False): "WEAK_UPTREND",
+                     (False, True): "WEAK_DOWNTREND"}[above, over]
+            assert mom[day][:2] == pytest.approx((float(closes[n] / lags[1] - 1), float(closes[n] / near - 1)), abs=1e-6)
+            assert mom[day][2] == trend

@@ -15,15 +15,13 @@ CORE = {
     "price_dedup_latest": with_ctes(PRICE_FACT_CTES, "SELECT * FROM price_clean"),
     "daily_returns": with_ctes(PRICE_FACT_CTES, "SELECT * FROM daily_returns"),
     "market_daily_summary": market.MARKET_DAILY_SUMMARY_SQL,
-    "rolling_volatility": risk.ROLLING_VOLATILITY_SQL,
-    "momentum_signals": risk.MOMENTUM_SIGNALS_SQL,
     "rolling_ar1": risk.ROLLING_AR1_SQL,
     "price_quality_issues": quality.PRICE_QUALITY_ISSUES_SQL,
     "ticker_list": tickers.TICKER_LIST_SQL,
     "ticker_universe_clean": tickers.TICKER_UNIVERSE_CLEAN_SQL,
 }
 SERVING = ["summary_range", "market_overview", "market_period_kpis", "observed_trading_dates", "latest_quote",
-           "price_lookup", "ticker_price_range", "ticker_volatility", "ticker_ar1", "ticker_momentum",
+           "price_lookup", "ticker_price_range", "ticker_ar1",
            "statement_file_index", "statement_index_dedup", "statement_unpivot", "fundamentals_pivot",
            "fundamental_snapshot", "fundamental_history", "fundamentals_cutoff", "ticker_snapshot",
            "ticker_history_asof", "ticker_quarterly", "profile_csv_scan", "profile_pivot", "scd2_history",
@@ -39,8 +37,8 @@ SERVING = ["summary_range", "market_overview", "market_period_kpis", "observed_t
 CASES = {**{k: (getattr(jobs, k), v) for k, v in CORE.items()},
          **{k: (getattr(jobs, k), getattr(serving_sql, f"{k.upper()}_SQL")) for k in SERVING}}
 
-ODD = ["price_file_ingest", "price_dedup_latest", "daily_returns", "market_daily_summary", "rolling_volatility",
-       "momentum_signals", "rolling_ar1", "price_quality_issues", "statement_unpivot", "fundamentals_pivot",
+ODD = ["price_file_ingest", "price_dedup_latest", "daily_returns", "market_daily_summary",
+       "rolling_ar1", "price_quality_issues", "statement_unpivot", "fundamentals_pivot",
        "fundamental_history", "profile_csv_scan", "profile_pivot", "dim_ticker", "transcript_text_extract",
        "transcript_sentiment", "sentiment_binned_returns", "ingest_audit", "ticker_universe_clean",
        "sector_rotation", "ticker_profile"]
