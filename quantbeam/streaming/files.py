@@ -70,16 +70,13 @@ def stream_file_ingest(spark: SparkSession, arrivals: str, price_lines: DataFram
         files.unpersist()
 
     def statements(batch: DataFrame, batch_id: int) -> None:
-        files = batch.persist()
-        _write_batch(statement_file_index(files), lake.raw("statement_index"), "fundamental", batch_id)
-        _write_batch(statement_audit(files), lake.raw("audit"), "fundamental", batch_id)
-        files.unpersist()
+        # File contents are read again for the audit rather than held in memory.
+        _write_batch(statement_file_index(batch), lake.raw("statement_index"), "fundamental", batch_id)
+        _write_batch(statement_audit(batch), lake.raw("audit"), "fundamental", batch_id)
 
     def transcripts(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.persist()
-        _write_batch(transcript_file_index(docs), lake.raw("transcript_index"), "transcript", batch_id)
-        _write_batch(transcript_audit(docs), lake.raw("audit"), "transcript", batch_id)
-        docs.unpersist()
+        _write_batch(transcript_file_index(batch), lake.raw("transcript_index"), "transcript", batch_id)
+        _write_batch(transcript_audit(batch), lake.raw("audit"), "transcript", batch_id)
 
     handlers = {"price_files": prices, "statement_files": statements, "transcript_docs": transcripts}
     for feed, handler in handlers.items():
