@@ -6,23 +6,32 @@ Each function only composes operators; nothing runs until the caller acts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quantbeam.operators.dedup import price_dedup_latest
 from quantbeam.operators.returns import daily_returns
-from quantbeam.sources.prices import price_file_ingest
+from quantbeam.sources.prices import price_file_facts, price_file_ingest
 from quantbeam.sources.tables import Landing
 
 
-def raw_prices(landing: Landing) -> DataFrame:
-    return price_file_ingest(landing.price_files, landing.price_lines)
+def raw_prices(landing: Landing, ticker: str | None = None) -> DataFrame:
+    """Raw price rows, of one ticker if given.
 
+    The ticker filter reaches the scan of the lines.  Whether a file loads still
+    depends on all of its lines, so the per-file facts read them all.
+    """
+    if ticker is None:
+        return price_file_ingest(landing.price_files, landing.price_lines)
+    facts = price_file_facts(landing.price_files, landing.price_lines)
+    return price_file_ingest(landing.price_files, landing.price_lines.where(F.col("ticker") == ticker), facts)
 
-def clean_prices(landing: Landing) -> DataFrame:
-    return price_dedup_latest(raw_prices(landing))
 
+def clean_prices(landing: Landing, ticker: str | None = None) -> DataFrame:
+    return price_dedup_latest(raw_prices(landing, ticker))
 
-def price_fact(landing: Landing) -> DataFrame:
-    return daily_returns(clean_prices(landing))
+
+def price_fact(landing: Landing, ticker: str | None = None) -> DataFrame:
+    return daily_returns(clean_prices(landing, ticker))
 
 
 def statement_index(landing: Landing) -> DataFrame:
@@ -57,7 +66,6 @@ def profiles(landing: Landing) -> DataFrame:
 
 def dimension_tickers(landing: Landing) -> DataFrame:
     """Tickers with statement rows, or the raw ticker list when there are none."""
-    from pyspark.sql import functions as F
     with_rows = statement_long(landing).select("ticker").distinct()
     if with_rows.isEmpty():
         from quantbeam.operators.tickers import ticker_list

@@ -8,10 +8,12 @@ so every job runs over the whole of its input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantbeam.operators import market, quality, risk
 from quantbeam.plans import chain
 from quantbeam.sources import prices as price_source
+from quantbeam.sources import statements as statement_source
 from quantbeam.sources.tables import Landing
 
 
@@ -62,7 +64,7 @@ def price_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Parameters of the serving jobs.  Date ranges lie inside the market span
-# of the landing data; tickers are picked from the data (the least present).
+# of the landing data; tickers are picked by narrow reads of the landing tables.
 RANGE_START, RANGE_END = "2023-01-01", "2023-06-30"
 KPI_START, KPI_END = "2023-01-01", "2023-12-31"
 FUNDAMENTALS_CUTOFF = "2022-12-31"
@@ -70,10 +72,20 @@ HISTORY_CUTOFF = "2023-06-30"
 QUARTERLY_START_YEAR = 2018
 
 
-def _least(df: DataFrame, col: str = "ticker"):
-    """The least non-NULL value of a column (one small aggregate)."""
-    from pyspark.sql import functions as F
-    return df.agg(F.min(col)).first()[0]
+def _least_quoted(land: Landing):
+    """The least ticker quoted in files named for a market date, with the latest such date.
+
+    Reads two columns of the lines; no price is parsed or deduplicated for it.
+    """
+    dated = land.price_files.select("file_id", price_source.file_name_date(F.col("file_path")).alias("date"))
+    quotes = land.price_lines.select("file_id", "ticker").where("ticker IS NOT NULL").join(dated.where("date IS NOT NULL"), "file_id")
+    return quotes.groupBy("ticker").agg(F.max("date").alias("date")).orderBy("ticker").first()
+
+
+def _least_reported(land: Landing) -> str:
+    """The least ticker with a statement file that has a period and lines below its header."""
+    filled = land.statement_files.where(F.col("content").contains("\n"))
+    return statement_source.statement_file_index(filled).where("fiscal_date IS NOT NULL").agg(F.min("ticker")).first()[0]
 
 
 def summary_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +98,7 @@ def summary_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market summary of the latest date that has prices."""
     from quantbeam.plans import serving
-    land = Landing(spark, data_dir)
-    fact = chain.price_fact(land)
-    summary = market.market_daily_summary(fact)
-    return serving.market_overview(summary, _latest_date(fact))
-
-
-def _latest_date(df: DataFrame, col: str = "date"):
-    from pyspark.sql import functions as F
-    return df.agg(F.max(col)).first()[0]
+    return serving.market_overview(market.market_daily_summary(chain.price_fact(Landing(spark, data_dir))))
 
 
 def market_period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,41 +120,42 @@ def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least ticker's bar on its latest date."""
-    from pyspark.sql import functions as F
-
     from quantbeam.plans import serving
-    prices = chain.clean_prices(Landing(spark, data_dir))
-    ticker = _least(prices)
-    day = _latest_date(prices.where(F.col("ticker") == ticker))
-    return serving.price_lookup(prices, ticker, day)
+    land = Landing(spark, data_dir)
+    quoted = _least_quoted(land)
+    return serving.price_lookup(chain.clean_prices(land, quoted.ticker), quoted.ticker, quoted.date)
 
 
 def ticker_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least ticker's bars and returns in the first half of 2023."""
     from quantbeam.plans import serving
-    fact = chain.price_fact(Landing(spark, data_dir))
-    return serving.ticker_price_range(fact, _least(fact), RANGE_START, RANGE_END)
+    land = Landing(spark, data_dir)
+    ticker = _least_quoted(land).ticker
+    return serving.ticker_price_range(chain.price_fact(land, ticker), ticker, RANGE_START, RANGE_END)
 
 
 def ticker_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling volatility of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
-    fact = chain.price_fact(Landing(spark, data_dir))
-    return serving.ticker_volatility(risk.rolling_volatility(fact), _least(fact), RANGE_START, RANGE_END)
+    land = Landing(spark, data_dir)
+    ticker = _least_quoted(land).ticker
+    return serving.ticker_volatility(risk.rolling_volatility(chain.price_fact(land, ticker)), ticker, RANGE_START, RANGE_END)
 
 
 def ticker_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling AR(1) results of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
-    fact = chain.price_fact(Landing(spark, data_dir))
-    return serving.ticker_ar1(risk.rolling_ar1(fact), _least(fact), RANGE_START, RANGE_END)
+    land = Landing(spark, data_dir)
+    ticker = _least_quoted(land).ticker
+    return serving.ticker_ar1(risk.rolling_ar1(chain.price_fact(land, ticker)), ticker, RANGE_START, RANGE_END)
 
 
 def ticker_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum signals of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
-    fact = chain.price_fact(Landing(spark, data_dir))
-    return serving.ticker_momentum(risk.momentum_signals(fact), _least(fact), RANGE_START, RANGE_END)
+    land = Landing(spark, data_dir)
+    ticker = _least_quoted(land).ticker
+    return serving.ticker_momentum(risk.momentum_signals(chain.price_fact(land, ticker)), ticker, RANGE_START, RANGE_END)
 
 
 def statement_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,16 +194,16 @@ def fundamental_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fundamentals_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly statement rows of the least ticker up to the end of 2022."""
     from quantbeam.operators.fundamentals import fundamentals_cutoff as cutoff
-    long = chain.statement_long(Landing(spark, data_dir))
-    return cutoff(long, _least(long), "quarterly", FUNDAMENTALS_CUTOFF)
+    land = Landing(spark, data_dir)
+    return cutoff(chain.statement_long(land), _least_reported(land), "quarterly", FUNDAMENTALS_CUTOFF)
 
 
 def ticker_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest fundamentals snapshot of the least ticker with fundamentals."""
     from quantbeam.operators.fundamentals import fundamental_snapshot as snapshot
     from quantbeam.plans import serving
-    snap = snapshot(chain.fundamentals_fact(Landing(spark, data_dir)))
-    return serving.ticker_snapshot(snap, _least(snap))
+    land = Landing(spark, data_dir)
+    return serving.ticker_snapshot(snapshot(chain.fundamentals_fact(land)), _least_reported(land))
 
 
 def ticker_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,15 +211,16 @@ def ticker_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     from quantbeam.operators.fundamentals import fundamental_history as history
     from quantbeam.plans import serving
     land = Landing(spark, data_dir)
-    fact = chain.price_fact(land)
-    return serving.ticker_history_asof(history(fact, chain.fundamentals_fact(land)), _least(fact), HISTORY_CUTOFF)
+    ticker = _least_quoted(land).ticker
+    rows = history(chain.price_fact(land, ticker), chain.fundamentals_fact(land))
+    return serving.ticker_history_asof(rows, ticker, HISTORY_CUTOFF)
 
 
 def ticker_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivoted fundamentals of the least ticker from 2018 on, newest first."""
     from quantbeam.plans import serving
-    fact = chain.fundamentals_fact(Landing(spark, data_dir))
-    return serving.ticker_quarterly(fact, _least(fact), QUARTERLY_START_YEAR)
+    land = Landing(spark, data_dir)
+    return serving.ticker_quarterly(chain.fundamentals_fact(land), _least_reported(land), QUARTERLY_START_YEAR)
 
 
 RANKING_YEAR, RANKING_QUARTER = 2023, 2
@@ -271,12 +277,9 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current dimension rows of the least sector."""
-    from pyspark.sql import functions as F
-
+    """Current dimension rows of every sector."""
     from quantbeam.plans import serving
-    dim = chain.ticker_dim(Landing(spark, data_dir))
-    return serving.current_tickers(dim, _least(dim.where(F.col("is_current")), "sector"))
+    return serving.current_tickers(chain.ticker_dim(Landing(spark, data_dir)))
 
 
 def sector_quarterly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,11 +382,9 @@ def transcript_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of the least (ticker, call date) transcript."""
-    from pyspark.sql import functions as F
-
     from quantbeam.plans import serving
     land = Landing(spark, data_dir)
-    first = chain.transcript_kept(land).agg(F.min(F.struct("ticker", "event_date")).alias("k")).first()["k"]
+    first = chain.transcript_index(land).where("event_date IS NOT NULL").agg(F.min(F.struct("ticker", "event_date")).alias("k")).first()["k"]
     return serving.transcript_fetch(land.transcript_docs, first["ticker"], first["event_date"])
 
 
@@ -461,8 +462,9 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned prices written by year to a fresh folder and read back."""
     from quantbeam.sources.storage import partitioned_parquet_write as write
-    lake = _lake(spark, "write")
-    return write(chain.clean_prices(Landing(spark, data_dir)), lake.silver("price"), ("year",), "price")
+    land, lake = Landing(spark, data_dir), _lake(spark, "write")
+    # Deduplication never empties a dataset, so the raw rows tell whether there is anything to write.
+    return write(chain.clean_prices(land), lake.silver("price"), ("year",), "price", chain.raw_prices(land).isEmpty())
 
 
 def partitioned_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,7 @@ from quantbeam import schemas
 from quantbeam.operators.dedup import price_dedup_latest, statement_index_dedup, transcript_index_dedup
 from quantbeam.operators.quality import price_quality_issues
 from quantbeam.operators.sentiment import transcript_sentiment
+from quantbeam.session import exists
 from quantbeam.sources import audit as audit_source
 from quantbeam.sources.prices import price_file_facts, price_file_ingest
 from quantbeam.sources.statements import statement_file_index, statement_unpivot
@@ -63,18 +65,12 @@ def read_raw(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """All runs of a raw table (the run_id partition column is dropped)."""
     path = lake.raw(name)
     schema = RAW_TABLES[name]
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType([*schema.fields, T.StructField("run_id", T.StringType())])
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _append(df: DataFrame, path: str, run_id: str) -> None:
     df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
 
@@ -134,7 +130,7 @@ SILVER_LAYOUT = {
 def read_silver(spark: SparkSession, lake: Lake, resource: str) -> DataFrame:
     schema, parts = SILVER_LAYOUT[resource]
     path = lake.silver(resource)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return partitioned_parquet_scan(spark, path, schema, parts)
 
@@ -156,8 +152,9 @@ def silver_refresh(landing: Landing, lake: Lake, resource: str = "all") -> DataF
     for name in chosen:
         schema, parts = SILVER_LAYOUT[name]
         if name == "price":
-            clean = price_dedup_latest(read_raw(spark, lake, "price"))
-            written = partitioned_parquet_write(clean, lake.silver("price"), parts, dataset="price")
+            raw = read_raw(spark, lake, "price")
+            written = partitioned_parquet_write(price_dedup_latest(raw), lake.silver("price"), parts, dataset="price",
+                                                empty=raw.isEmpty())
             price_quality_issues(written).write.mode("overwrite").parquet(lake.silver("quality_issues/price"))
         elif name == "fundamentals":
             kept = statement_index_dedup(read_raw(spark, lake, "statement_index"))
@@ -286,26 +283,29 @@ def gold_publish(landing: Landing, lake: Lake) -> DataFrame:
         raise EmptySilverError("silver price, fundamentals and sentiment are all empty")
     for name, df in gold_base_tables(landing, lake).items():
         df.write.mode("overwrite").parquet(lake.gold(name))
-    # The written fact, shuffled by ticker once and kept, feeds the per-ticker windows of the
-    # three rolling tables without recomputing the fact or shuffling it again per table.
-    fact = read_gold(spark, lake, "fact_daily_price").repartition("ticker").persist()
-    try:
-        for name, df in gold_derived_tables(landing, lake, fact).items():
-            df.write.mode("overwrite").parquet(lake.gold(name))
-    finally:
-        fact.unpersist()
+    # Each derived table reads only the columns it needs of the written fact, so nothing is held in memory.
+    for name, df in gold_derived_tables(landing, lake, read_gold(spark, lake, "fact_daily_price")).items():
+        df.write.mode("overwrite").parquet(lake.gold(name))
     for name, df in gold_views(spark, lake).items():
         df.createOrReplaceTempView(name)
     return object_counts(spark, lake)
 
 
 def object_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Row count and status of every published object, counted in one query."""
     rows = []
     for name, (kind, _) in GOLD_OBJECTS.items():
         df = read_gold(spark, lake, name) if kind == "table" else spark.table(name)
-        n = df.count()
-        rows.append((name, kind, n, "OK" if n > 0 else "EMPTY"))
-    return spark.createDataFrame(rows, "object string, kind string, row_count bigint, status string")
+        rows.append(df.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("object"), F.lit(kind).alias("kind"), "row_count", _status()))
+    return reduce(DataFrame.union, rows)
+
+
+def _status() -> Column:
+    return F.when(F.col("row_count") > 0, "OK").otherwise("EMPTY").alias("status")
+
+
+HEALTH = "object string, row_count bigint, status string, missing_columns array<string>"
 
 
 def table_health(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -314,16 +314,16 @@ def table_health(spark: SparkSession, lake: Lake) -> DataFrame:
     rows = []
     for name, (kind, expected) in GOLD_OBJECTS.items():
         if kind == "table":
-            df = read_gold(spark, lake, name) if _exists(spark, lake.gold(name)) else None
+            df = read_gold(spark, lake, name) if exists(spark, lake.gold(name)) else None
         else:
             df = spark.table(name) if spark.catalog.tableExists(name) else None
         if df is None:
-            rows.append((name, None, "MISSING", []))
+            rows.append(spark.createDataFrame([(name, None, "MISSING", [])], HEALTH))
             continue
-        n = df.count()
-        missing = sorted(set(expected) - set(df.columns))
-        rows.append((name, n, "OK" if n > 0 else "EMPTY", missing))
-    return spark.createDataFrame(rows, "object string, row_count bigint, status string, missing_columns array<string>")
+        lacking = F.array(*[F.lit(c) for c in sorted(set(expected) - set(df.columns))]).cast("array<string>")
+        rows.append(df.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("object"), "row_count", _status(), lacking.alias("missing_columns")))
+    return reduce(DataFrame.union, rows)
 
 
 def market_data_refresh(landing: Landing, lake: Lake) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantbeam.operators.dedup import latest_by
@@ -30,7 +30,10 @@ def summary_range(summary: DataFrame, start: DateLike, end: DateLike) -> DataFra
     return summary.where(_between("trade_date", start, end)).orderBy("trade_date")
 
 
-def market_overview(summary: DataFrame, date: DateLike) -> DataFrame:
+def market_overview(summary: DataFrame, date: DateLike | None = None) -> DataFrame:
+    """The summary of one date, by default the latest one."""
+    if date is None:
+        return summary.orderBy(F.desc("trade_date")).limit(1)
     return summary.where(F.col("trade_date") == _d(date))
 
 
@@ -116,10 +119,11 @@ def sector_ranking(rotation: DataFrame, year: int | None = None, quarter: int |
 
 
 def latest_quarter_ranking(rotation: DataFrame) -> DataFrame:
-    """Rotation rows of the newest (year, quarter), by rank.  The newest
-    quarter is a one-row aggregate joined back by key."""
-    newest = rotation.agg(F.max(F.struct("year", "quarter")).alias("m")).select("m.year", "m.quarter")
-    return (rotation.join(F.broadcast(newest), ["year", "quarter"])
+    """Rotation rows of the newest (year, quarter), by rank.  The rotation has
+    one row per sector and quarter, so ranking its quarters in one window is cheap
+    and spares a second pass over the prices."""
+    age = F.rank().over(Window.orderBy(F.desc("year"), F.desc("quarter")))
+    return (rotation.withColumn("__age", age).where("__age = 1")
             .select(*rotation.columns)
             .orderBy("momentum_rank", F.col("sector").asc_nulls_first()))
 

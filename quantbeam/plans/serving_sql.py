@@ -112,8 +112,7 @@ TRADING_CALENDAR_SQL = with_ctes([DIM_DATE_CTE], f"""
 SELECT date, year, quarter, month, day, day_of_week, is_trading_day, is_holiday, holiday_name
 FROM dim_date WHERE date {_RANGE} ORDER BY date""")
 CURRENT_TICKERS_SQL = with_ctes(_DIM, """
-SELECT * FROM dim_ticker WHERE is_current
-  AND sector = (SELECT min(sector) FROM dim_ticker WHERE is_current) ORDER BY ticker""")
+SELECT * FROM dim_ticker WHERE is_current ORDER BY ticker""")
 SECTOR_QUARTERLY_STATS_SQL = with_ctes(_SECTORS, "SELECT * FROM sector_quarterly_stats")
 SECTOR_ROTATION_SQL = with_ctes(_SECTORS, "SELECT * FROM sector_rotation")
 SECTOR_RANKING_SQL = with_ctes(_SECTORS, f"""

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantbeam import schemas
+from quantbeam.session import exists
 
 # Datasets whose old output is kept when a rebuild comes out empty.
 KEEP_ON_EMPTY = ("price", "fundamentals")
 
 
 def _derived(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Add a ``year`` partition column from ``date`` (or ``event_date``) when asked for."""
+    """Add a ``year`` partition column from the dataset's date column when asked for."""
     if "year" in partition_by and "year" not in df.columns:
-        date_col = "date" if "date" in df.columns else "event_date"
+        date_col = next(c for c in ("date", "event_date", "period_date") if c in df.columns)
         df = df.withColumn("year", F.year(date_col))
     return df
 
@@ -45,28 +46,27 @@ def partitioned_parquet_scan(spark: SparkSession, path: str, schema: T.StructTyp
 
 
 def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",),
-                              dataset: str = "price") -> DataFrame:
+                              dataset: str = "price", empty: bool | None = None) -> DataFrame:
     """Replace the dataset at ``path`` with ``df``, partitioned by ``partition_by``.
 
-    Rows are shuffled by the partition columns together with one
-    high-cardinality key (ticker, or a date when ticker is the partition
-    column), so a large partition value (a whole year, or one busy ticker) is
-    written by many tasks in parallel while each task still writes few
-    folders.  Within a task rows are sorted by the key columns for tight
+    Rows are shuffled by the partition columns and by ticker, so a whole year is
+    written by many tasks in parallel while each task still writes few folders.
+    A ticker's own folder, bounded by its dates, gets one file.  Within a task rows are sorted by the key columns for tight
     row-group statistics.  An empty price or fundamentals input leaves the
-    old output in place.  Returns the dataset read back with the input's
+    old output in place; a caller that knows from a cheaper read whether ``df``
+    is ``empty`` says so, which spares computing it once more.  Returns the dataset read back with the input's
     schema.
     """
     spark = df.sparkSession
     schema = df.schema
-    if dataset in KEEP_ON_EMPTY and df.isEmpty():
-        if _exists(spark, path):
+    if dataset in KEEP_ON_EMPTY and (df.isEmpty() if empty is None else empty):
+        if exists(spark, path):
             return partitioned_parquet_scan(spark, path, schema, partition_by)
         return spark.createDataFrame([], schema)
     out = _derived(df, partition_by)
     keys = [c for c in ("ticker", "date", "event_date", "period_date") if c in out.columns and c not in partition_by]
     if partition_by:
-        out = out.repartition(*partition_by, *keys[:1])
+        out = out.repartition(*partition_by, *([] if "ticker" in partition_by else keys[:1]))
     if keys:
         out = out.sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite")
@@ -104,11 +104,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def exported_dates(spark: SparkSession, out: str) -> list[dt.date]:
     """Dates of the ``price_YYYY-MM-DD.csv`` files already in ``out``."""
     fs, p = _fs(spark, out)
