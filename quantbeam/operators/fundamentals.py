@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantbeam.functions.cells import to_double
@@ -34,16 +34,19 @@ def fundamentals_pivot(long: DataFrame) -> DataFrame:
     quarterly figures merge).  One grouped aggregate with conditional maxima,
     partially aggregated before the shuffle.
     """
-    value = to_double(F.col("value"))
-    aggs = [F.max("report_type").alias("report_type"), F.max("freq").alias("freq")]
-    for name, metrics in MEASURES.items():
-        aggs.append(F.max(F.when(F.col("metric").isin(*metrics), value)).alias(name))
     return (long.where(F.col("period_date").isNotNull())
             .groupBy("ticker", F.col("period_date").alias("fiscal_date"))
-            .agg(*aggs)
+            .agg(*headline_figures())
             .withColumn("period_date", F.col("fiscal_date")))
 
 
+def headline_figures() -> list[Column]:
+    """Aggregates over long statement rows: report type, frequency and every headline measure."""
+    value = to_double(F.col("value"))
+    return [F.max("report_type").alias("report_type"), F.max("freq").alias("freq"),
+            *[F.max(F.when(F.col("metric").isin(*metrics), value)).alias(name) for name, metrics in MEASURES.items()]]
+
+
 def fundamental_snapshot(fact: DataFrame) -> DataFrame:
     """Latest-period headline figures per ticker; gaps are not filled."""
     return (latest_by(fact, ["ticker"], [F.col("period_date").desc()])

@@ -7,10 +7,12 @@ so every job runs over the whole of its input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantbeam.operators import market, quality, risk
+from quantbeam.operators import coverage, filings, market, quality, risk
 from quantbeam.plans import chain
 from quantbeam.sources import prices as price_source
 from quantbeam.sources import statements as statement_source
@@ -58,6 +60,28 @@ def rolling_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.rolling_ar1(chain.price_fact(Landing(spark, data_dir)))
 
 
+def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, growth and drawdown of one equal-weighted portfolio per trend signal."""
+    return risk.trend_signal_backtest(chain.price_fact(Landing(spark, data_dir)))
+
+
+def missing_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of market days without a price, to request again from the vendor."""
+    return coverage.missing_price_ranges(chain.clean_prices(Landing(spark, data_dir)))
+
+
+def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement figures that a later delivery changed."""
+    land = Landing(spark, data_dir)
+    return filings.statement_restatements(chain.statement_index(land), land.statement_files)
+
+
+def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price day with the fundamentals that had arrived by then."""
+    land = Landing(spark, data_dir)
+    return filings.point_in_time_fundamentals(chain.price_fact(land), chain.statement_index(land), land.statement_files)
+
+
 def price_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per quality-rule violation of the cleaned prices."""
     return quality.price_quality_issues(chain.clean_prices(Landing(spark, data_dir)))
@@ -417,9 +441,8 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage figures of the cleaned price, fundamentals and transcript datasets."""
-    from quantbeam.operators.coverage import silver_coverage as coverage
     land = Landing(spark, data_dir)
-    return coverage(chain.clean_prices(land), chain.statement_long(land), chain.sentiment(land))
+    return coverage.silver_coverage(chain.clean_prices(land), chain.statement_long(land), chain.sentiment(land))
 
 
 def landing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,6 +468,13 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.gold_publish(land, lake)
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the daily price fact after folding in the files landed since July 2023."""
+    from quantbeam.plans import incremental
+    land, since = Landing(spark, data_dir), dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
+    return incremental.refresh_since(land.price_files, land.price_lines, _lake(spark, "incremental"), since)
+
+
 def market_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill, silver refresh and gold publish into a fresh lake; gold object rows."""
     from quantbeam.plans import refresh

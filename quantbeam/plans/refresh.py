@@ -71,7 +71,7 @@ def read_raw(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
 
 
-def _append(df: DataFrame, path: str, run_id: str) -> None:
+def append_raw(df: DataFrame, path: str, run_id: str) -> None:
     df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
 
 
@@ -84,12 +84,12 @@ def landing_backfill(landing: Landing, lake: Lake) -> DataFrame:
     run_id = uuid.uuid4().hex
     facts = price_file_facts(landing.price_files, landing.price_lines).persist()
     try:
-        _append(price_file_ingest(landing.price_files, landing.price_lines, facts), lake.raw("price"), run_id)
-        _append(statement_file_index(landing.statement_files), lake.raw("statement_index"), run_id)
-        _append(transcript_file_index(landing.transcript_docs), lake.raw("transcript_index"), run_id)
+        append_raw(price_file_ingest(landing.price_files, landing.price_lines, facts), lake.raw("price"), run_id)
+        append_raw(statement_file_index(landing.statement_files), lake.raw("statement_index"), run_id)
+        append_raw(transcript_file_index(landing.transcript_docs), lake.raw("transcript_index"), run_id)
         audit = audit_source.ingest_audit(landing.price_files, landing.price_lines, landing.statement_files,
                                           landing.transcript_docs, facts)
-        _append(audit, lake.raw("audit"), run_id)
+        append_raw(audit, lake.raw("audit"), run_id)
     finally:
         facts.unpersist()
     return run_counts(spark, lake, run_id)

@@ -39,33 +39,35 @@ def statement_file_index(files: DataFrame) -> DataFrame:
                     F.col("landed_at").alias("received_at")))
 
 
-def statement_unpivot(kept_index: DataFrame, files: DataFrame) -> DataFrame:
-    """Long statement rows of the kept files: one row per (metric, period) cell.
+def statement_cells(index: DataFrame, files: DataFrame) -> DataFrame:
+    """Every cell of the indexed files, with its line and column, beside the columns of ``index``.
 
     Each cell is paired with the period header of its own file.  Empty cells,
     and cells missing at the end of a short line, stay as NULL rows; numbers
     keep their source text.  The split and explode run per row inside the
     scan stage, with no shuffle beyond the join to the file contents.
     """
-    df = kept_index.join(files.select("file_id", "content"), "file_id")
+    own = index.columns
+    df = index.join(files.select("file_id", "content"), "file_id")
     lines = F.split(F.col("content"), LINE_BREAK, -1)
-    with_lines = df.select("ticker", "report_type", "freq", "file_path", "received_at",
-                           F.split(F.element_at(lines, 1), ",", -1).alias("header"),
+    with_lines = df.select(*own, F.split(F.element_at(lines, 1), ",", -1).alias("header"),
                            F.posexplode(lines).alias("line_pos", "line"))
     body = (with_lines.where((F.col("line_pos") > 0) & (F.col("line") != ""))
-            .select("ticker", "report_type", "freq", "file_path", "received_at",
-                    F.split("line", ",", -1).alias("cells"),
+            .select(*own, "line_pos", F.split("line", ",", -1).alias("cells"),
                     F.posexplode(F.slice(F.col("header"), 2, F.greatest(F.size("header") - 1, F.lit(0))))
                     .alias("period_pos", "period")))
     return body.select(
-        "ticker", "report_type",
+        *own, "line_pos", "period_pos",
         F.trim(F.element_at("cells", 1)).alias("metric"),
         iso_date(F.trim("period")).alias("period_date"),
-        F.nullif(F.trim(F.try_element_at("cells", F.col("period_pos") + 2)), F.lit("")).alias("value"),
-        "freq",
-        F.col("file_path").alias("source_file_path"),
-        "received_at",
-    )
+        F.nullif(F.trim(F.try_element_at("cells", F.col("period_pos") + 2)), F.lit("")).alias("value"))
+
+
+def statement_unpivot(kept_index: DataFrame, files: DataFrame) -> DataFrame:
+    """Long statement rows of the kept files: one row per (metric, period) cell."""
+    return statement_cells(kept_index, files).select(
+        "ticker", "report_type", "metric", "period_date", "value", "freq",
+        F.col("file_path").alias("source_file_path"), "received_at")
 
 
 def _sql():
