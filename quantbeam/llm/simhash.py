@@ -102,8 +102,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: in
 
     Returns one row per row of ``docs`` with its id, ``text_hash`` (tells apart
     rows that share an id), ``fingerprint``, ``group`` (the smallest linked
-    fingerprint) and ``component_id``, the smallest id of the group.  Null ids are ignored by that minimum, which is null only in a
-    group without any id.  Equal fingerprints are reduced to one before the
+    fingerprint) and ``component_id``, the smallest id of the group.  Null ids are
+    ignored by that minimum, which is null only in a group without any id.  Equal fingerprints are reduced to one before the
     search, so a large group of copies costs as much as one document.  An empty
     table gives an empty result.
     """
