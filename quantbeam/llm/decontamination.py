@@ -1,10 +1,11 @@
 """Find benchmark items in training documents, also edited ones.
 
-Seeds are word n-grams of the items that are rare in the corpus.  Every stretch
-of consecutive n-grams of an item gives its rarest one, so a copied stretch is
-found even if all its n-grams are frequent, for instance because the item was
-copied very often.  Documents meet items at equal seeds, and a Smith-Waterman
-alignment of the surrounding passage with the item decides.
+A document meets an item where three words of the item follow each other in the
+same order, with at most one other word between them on either side.  Every such
+triple of an item counts, however frequent it is, so any copy of more than ten
+words with words replaced is met if it can reach a score of 0.4.  A Smith-Waterman
+alignment of the surrounding passage with the item decides; passages that share
+too few words in order to reach the wanted score are left out before it.
 
 The benchmark is handled in blocks of bounded size: one block at a time is
 sent to the tasks, which read the documents where they lie.
@@ -12,8 +13,8 @@ sent to the tasks, which read the documents where they lie.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from quantbeam.llm.text import stored, word_count
 
 SEED_WORDS = 3
-# Consecutive n-grams of an item of which the rarest becomes a seed.
-SEED_STRETCH = 4
+# Places of a seed's second and third word after its first.
+SEED_SHAPES = ((1, 2), (1, 3), (2, 3))
 MATCH, MISMATCH, GAP = 2, -1, -1
 PUNCTUATION = b".,;:!?\"'()[]"
 
@@ -51,14 +52,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, min_score: fl
     found = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        wanted = spark.sparkContext.broadcast([_words(r["text"]) for r in rows])
-        counts = (texts.select("text").mapInPandas(_seed_counter(wanted), "gram string, n long")
-                  .groupBy("gram").agg(F.sum("n").alias("n")))
-        frequent = {r["gram"].encode("latin-1"): r["n"] for r in counts.collect()}
-        seeds = spark.sparkContext.broadcast(_choose_seeds(wanted.value, frequent))
+        wanted = spark.sparkContext.broadcast(_index([_words(r["text"]) for r in rows]))
         names = spark.createDataFrame(list(enumerate(r["item_id"] for r in rows)),
                                       f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
-        found.append(texts.mapInPandas(_aligner(wanted, seeds, min_score), types).join(names, "item"))
+        found.append(texts.mapInPandas(_aligner(wanted, min_score), types).join(names, "item"))
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
@@ -79,58 +76,62 @@ def _words(text: str | None) -> list[bytes]:
     return [w for w in words if w]
 
 
-def _grams(words: list[bytes]) -> list[bytes]:
-    return [b" ".join(words[i:i + SEED_WORDS]) for i in range(len(words) - SEED_WORDS + 1)]
+def _index(items: list[list[bytes]]) -> tuple[dict[bytes, int], list[list[int]], np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers from 1, the items in these numbers, and all seeds in order with their items and positions."""
+    numbers = {w: i for i, w in enumerate(dict.fromkeys(w for words in items for w in words), 1)}
+    numbered = [[numbers[w] for w in words] for words in items]
+    found = [_seeds(np.array(words, dtype=np.int64), len(numbers) + 1) for words in numbered]
+    none = np.zeros(0, dtype=np.int64)
+    seeds = np.concatenate([none, *(keys for keys, _ in found)])
+    places = np.concatenate([none, *(at for _, at in found)])
+    owners = np.repeat(np.arange(len(items)), [len(keys) for keys, _ in found])
+    order = np.argsort(seeds, kind="stable")
+    return numbers, numbered, seeds[order], owners[order], places[order]
 
 
-def _hits(words: list[bytes], grams, heads: set[bytes]) -> Iterator[tuple[int, bytes]]:
-    """(position, n-gram) of the wanted n-grams; ``heads`` are their first words."""
-    for i in [i for i, w in enumerate(words) if w in heads]:
-        gram = b" ".join(words[i:i + SEED_WORDS])
-        if gram in grams:
-            yield i, gram
+def _seeds(words: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and positions of all seeds in a text of word numbers; 0 is a word that no item has.
 
-
-def _seed_counter(wanted):
-    """Count the benchmark's n-grams in all documents."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grams = {g for words in wanted.value for g in _grams(words)}
-        heads, n = {g.split(b" ")[0] for g in grams}, Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                n.update(gram for _, gram in _hits(_words(text), grams, heads))
-        yield pd.DataFrame({"gram": [g.decode("latin-1") for g in n], "n": list(n.values())}).astype({"gram": object, "n": "int64"})
-    return count
-
-
-def _choose_seeds(items: list[list[bytes]], frequent: dict[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
-    """Seed n-gram -> (item, position in the item)."""
-    seeds = defaultdict(set)
-    for item, words in enumerate(items):
-        grams = _grams(words)
-        for i in range(max(len(grams) - SEED_STRETCH + 1, min(len(grams), 1))):
-            at = min(range(i, min(i + SEED_STRETCH, len(grams))), key=lambda j: (frequent.get(grams[j], 0), j))
-            seeds[grams[at]].add((item, at))
-    return {g: sorted(places) for g, places in seeds.items()}
-
-
-def _aligner(wanted, seeds, min_score: float):
+    Keys of over two million different words may wrap around and collide, which only costs an alignment.
+    """
+    n, keys, places = len(words), [], []
+    words = np.concatenate((words, np.zeros(SEED_WORDS, dtype=np.int64)))
+    known = words > 0
+    for i, j in SEED_SHAPES:
+        at = np.flatnonzero(known[:n] & known[i:n + i] & known[j:n + j])
+        keys.append((words[at] * base + words[at + i]) * base + words[at + j])
+        places.append(at)
+    return np.concatenate(keys), np.concatenate(places)
+
+
+def _starts(words: np.ndarray, base: int, seeds: np.ndarray, owners: np.ndarray, places: np.ndarray) -> dict[int, set[int]]:
+    """Item -> where it would start in the text, by each seed that both have."""
+    keys, at = _seeds(words, base)
+    first = np.searchsorted(seeds, keys)
+    n = np.searchsorted(seeds, keys, side="right") - first
+    hit = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    starts = defaultdict(set)
+    for item, start in zip(owners[hit].tolist(), (np.repeat(at, n) - places[hit]).tolist()):
+        starts[item].add(start)
+    return starts
+
+
+def _aligner(wanted, min_score: float):
     """Align the passages around seed hits with their items."""
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items, places = wanted.value, seeds.value
-        heads = {g.split(b" ")[0] for g in places}
+        numbers, items, *seeds = wanted.value
+        places = lru_cache(maxsize=4096)(lambda item: _word_places(items[item]))
         score = lru_cache(maxsize=4096)(lambda item, passage: alignment_score(items[item], passage))
         for batch in batches:
             out = []
             for row, text in enumerate(batch["text"]):
-                words, starts = _words(text), defaultdict(list)
-                for at, gram in _hits(words, places, heads):
-                    for item, offset in places[gram]:
-                        starts[item].append(at - offset)
-                for item, near in starts.items():
-                    spans = _spans(near, len(items[item]), len(words))
-                    best = max((score(item, tuple(words[a:b])), -a, b - a) for a, b in spans)
-                    if best[0] >= min_score:
+                words = [numbers.get(w, 0) for w in _words(text)]
+                for item, near in _starts(np.array(words, dtype=np.int64), len(numbers) + 1, *seeds).items():
+                    length = len(items[item])
+                    spans = [(a, b) for a, b in _spans(near, length, len(words))
+                             if _words_in_order(places(item), length, words[a:b]) / length >= min_score]
+                    best = max(((score(item, tuple(words[a:b])), -a, b - a) for a, b in spans), default=None)
+                    if best and best[0] >= min_score:
                         out.append((row, item, best[0], -best[1], best[2]))
             hit = pd.DataFrame(out, columns=["row", "item", "score", "first_word", "n_words"])
             ids = batch[["id", "text_hash"]].iloc[hit["row"].astype("int64")].reset_index(drop=True)
@@ -138,7 +139,28 @@ def _aligner(wanted, seeds, min_score: float):
     return align
 
 
-def _spans(starts: list[int], length: int, n_words: int) -> Iterator[tuple[int, int]]:
+def _word_places(item: list[int]) -> dict[int, int]:
+    """Word -> its positions in the item, as bits."""
+    places = defaultdict(int)
+    for i, word in enumerate(item):
+        places[word] |= 1 << i
+    return dict(places)
+
+
+def _words_in_order(places: dict[int, int], length: int, passage: list[int]) -> int:
+    """Longest common subsequence of an item and a passage, all item positions at once in the bits of a number.
+
+    No alignment matches more words, so its share of the item's length bounds the score.
+    """
+    every = left = (1 << length) - 1
+    for word in passage:
+        if word in places:
+            met = left & places[word]
+            left = (left + met | left - met) & every
+    return length - left.bit_count()
+
+
+def _spans(starts: set[int], length: int, n_words: int) -> Iterator[tuple[int, int]]:
     """Passages to align: starts that lie within an item's length share one, with room for inserted words."""
     slack, starts = length // 4 + 2, sorted(starts)
     first = last = starts[0]
@@ -149,7 +171,7 @@ def _spans(starts: list[int], length: int, n_words: int) -> Iterator[tuple[int,
         last = start
 
 
-def alignment_score(item: list[bytes], passage: tuple[bytes, ...]) -> float:
+def alignment_score(item: Sequence, passage: Sequence) -> float:
     """Best local alignment (Smith-Waterman, linear gap cost) as a share of the item's perfect score."""
     codes = {w: i for i, w in enumerate(dict.fromkeys(item))}
     text = np.array([codes.get(w, -1) for w in passage])

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,37 @@ def test_benchmark_items_are_found_when_edited(spark):
         assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
 
 
+@pytest.mark.parametrize("step", [3, 5, 6])
+def test_benchmark_items_are_found_with_any_words_replaced(spark, step):
+    """Made-up items with every ``step``-th word replaced or deleted or a word put in, alone and beside exact copies."""
+    rng = random.Random(step)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    items = [[word() for _ in range(30)] for _ in range(20)]
+    edits = [lambda i, w: [w] if i % step else [word()], lambda i, w: [w] if i % step else [], lambda i, w: [w] if i % step else [w, word()]]
+    changed = lambda item, edit: [x for i, w in enumerate(item) for x in edit(i, w)]
+    noise = lambda: [word() for _ in range(60)]
+    edited = [(100 * k + i, " ".join(noise() + changed(item, edit) + noise())) for k, edit in enumerate(edits) for i, item in enumerate(items)]
+    exact = [(1000 + i, " ".join(noise() + item)) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    for docs in (edited, edited + 3 * exact):
+        found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+        assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted((d, d % 100) for d, _ in docs)
+
+
+def test_seeds_and_word_bound_lose_no_alignment():
+    rng = random.Random(8)
+    for _ in range(300):
+        item, passage = ([rng.randint(1, 6) for _ in range(rng.randint(3, 20))] for _ in range(2))
+        shared = decontamination._words_in_order(decontamination._word_places(item), len(item), passage)
+        assert decontamination.alignment_score(item, passage) <= shared / len(item)
+    for kept in (f"{n:011b}" for n in range(2**11)):
+        item = list(range(1, 12))
+        passage = [w if k == "1" else 0 for w, k in zip(item, kept)]
+        if decontamination.alignment_score(item, passage) >= 0.4:
+            _, _, *seeds = decontamination._index([item])
+            assert 0 in decontamination._starts(np.array(passage), 12, *seeds)[0]
+
+
 def test_alignment_score():
     item = [b"a", b"b", b"c", b"d"]
     assert decontamination.alignment_score(item, (b"x", b"a", b"b", b"c", b"d")) == 1
