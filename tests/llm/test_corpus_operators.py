@@ -265,3 +265,26 @@ def test_license_notices_are_found_in_any_place(spark):
     for r in licenses.scan_licenses(spark.createDataFrame([*docs, (99, filler)], "doc_id long, text string")).collect():
         got[r.doc_id].add(r.license)
     assert all(name in got[i] for i, name in enumerate(licenses.LICENSE_NOTICES)) and 99 not in got
+
+
+def test_license_notices_are_read_in_any_usual_wording(spark):
+    """Made-up notices; a longer text is found by its template as well as by the license that it names."""
+    cases = {
+        "Licensed under the MIT License.": {"MIT"}, "Released under MIT.": {"MIT"}, '{"license": "ISC"}': {"ISC"},
+        "Distributed under the terms of the [MIT license](https://example.org).": {"MIT"},
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": {"MIT", "Apache-2.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "Available under version 3 of the GNU Affero General Public License.": {"AGPL-3.0"},
+        "Released under the LGPLv2.1": {"LGPL-2.1"}, "Subject to the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        "Published under CC0 1.0 Universal.": {"CC0-1.0"}, "Released under the Unlicense.": {"Unlicense"},
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "Covered by the rules, she studied. He worked under MIT professors.": set(), "Released under mitigating terms.": set(),
+        licenses.LICENSE_NOTICES["AGPL-header"] + ", either version 3 of the License": {"AGPL-header", "AGPL-3.0"},
+        licenses.LICENSE_NOTICES["ISC-header"] + " THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES": {"ISC-header"},
+    }
+    docs = spark.createDataFrame([(i, f"Some words before. {text}\nAnd after.") for i, text in enumerate(cases)], "doc_id long, text string")
+    got = defaultdict(set)
+    for r in licenses.scan_licenses(docs).collect():
+        got[r.doc_id].add(r.license)
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
