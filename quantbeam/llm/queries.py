@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantbeam.llm import (chat, decontamination, language_model, licenses, line_dedup, line_quality, mixing, simhash,
-                           token_lengths, url_filter)
+from quantbeam.llm import (centroids, chat, decontamination, language_model, licenses, line_dedup, line_quality, mixing,
+                           simhash, token_lengths, url_filter)
 from quantbeam.llm.text import word_count
 
 # Host and path rules of the URL filter.
@@ -82,3 +82,9 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the later copies of line runs of 50 words or more."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "lines_deleted", "text")
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster, distance and centroid of every embedding after three rounds from 16 seeded centroids."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return centroids.cluster_vectors(vectors, clusters=16, rounds=3)
