@@ -160,11 +160,21 @@ def similarity(a: bytes, b: bytes) -> float:
 
 def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     """The fingerprint of a text as a Base64 string; equal texts have equal ones, a null or empty text an empty one."""
-    @F.pandas_udf("string")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([base64.b64encode(d).decode() for d in digest(batch.tolist(), ranks)], dtype=object)
-    return fingerprints(text)
+    return fingerprints([text], ranks)[0]
+
+
+def fingerprints(texts: Sequence[Column], ranks: np.ndarray) -> Column:
+    """The fingerprints of several texts as an array; a text met again nearby is not read twice."""
+    @F.pandas_udf("array<string>")
+    def mark(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in rows:
+            made = dict.fromkeys(t for row in batch for t in row)
+            distinct = list(made)
+            for at in range(0, len(distinct), 500):
+                part = distinct[at:at + 500]
+                made.update(zip(part, (base64.b64encode(d).decode() for d in digest(part, ranks))))
+            yield pd.Series([[made[t] for t in row] for row in batch], dtype=object)
+    return mark(F.array(*texts))
 
 
 def likeness(a: Column, b: Column) -> Column:
