@@ -174,6 +174,7 @@ def spelling_variants(words: DataFrame, *, ratio: int = 5) -> DataFrame:
     with word, form, root, n, ``n_near`` and ``form_n``; an empty table gives an
     empty result.
     """
+    words = stored(words, "words")
     near = near_words(words)
     best = -F.col("best.n")
     formed = stored(words.join(near, "word", "left").select(
