@@ -13,12 +13,12 @@ def ticker_window():
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def daily_returns(prices: DataFrame) -> DataFrame:
+def daily_returns(prices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """fact_daily_price: each cleaned bar with prev_close, daily_return,
     next_1d_return and next_5d_return, all from close (never adj_close).
 
     One shuffle by ticker; the three offsets share one sort.  A NULL operand
-    or a zero denominator gives NULL.
+    or a zero denominator gives NULL.  ``keep`` names further columns to carry along.
     """
     w = ticker_window()
     close = F.col("close")
@@ -31,6 +31,7 @@ def daily_returns(prices: DataFrame) -> DataFrame:
         relative_change(close, prev).alias("daily_return"),
         relative_change(c1, close).alias("next_1d_return"),
         relative_change(c5, close).alias("next_5d_return"),
+        *keep,
     )
 
 
