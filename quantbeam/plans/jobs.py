@@ -96,14 +96,11 @@ HISTORY_CUTOFF = "2023-06-30"
 QUARTERLY_START_YEAR = 2018
 
 
-def _least_quoted(land: Landing):
-    """The least ticker quoted in files named for a market date, with the latest such date.
-
-    Reads two columns of the lines; no price is parsed or deduplicated for it.
-    """
-    dated = land.price_files.select("file_id", price_source.file_name_date(F.col("file_path")).alias("date"))
-    quotes = land.price_lines.select("file_id", "ticker").where("ticker IS NOT NULL").join(dated.where("date IS NOT NULL"), "file_id")
-    return quotes.groupBy("ticker").agg(F.max("date").alias("date")).orderBy("ticker").first()
+def _published_fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The daily price fact, published for reads by ticker, and the least ticker in it."""
+    from quantbeam.sources.storage import publish_by_ticker
+    fact = publish_by_ticker(chain.price_fact(Landing(spark, data_dir)), _lake(spark, "serving").gold("fact_daily_price"))
+    return fact, fact.agg(F.min("ticker")).first()[0]
 
 
 def _least_reported(land: Landing) -> str:
@@ -145,41 +142,36 @@ def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least ticker's bar on its latest date."""
     from quantbeam.plans import serving
-    land = Landing(spark, data_dir)
-    quoted = _least_quoted(land)
-    return serving.price_lookup(chain.clean_prices(land, quoted.ticker), quoted.ticker, quoted.date)
+    fact, ticker = _published_fact(spark, data_dir)
+    return serving.price_lookup(fact, ticker, fact.where(F.col("ticker") == ticker).agg(F.max("date")).first()[0])
 
 
 def ticker_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least ticker's bars and returns in the first half of 2023."""
     from quantbeam.plans import serving
-    land = Landing(spark, data_dir)
-    ticker = _least_quoted(land).ticker
-    return serving.ticker_price_range(chain.price_fact(land, ticker), ticker, RANGE_START, RANGE_END)
+    fact, ticker = _published_fact(spark, data_dir)
+    return serving.ticker_price_range(fact, ticker, RANGE_START, RANGE_END)
 
 
 def ticker_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling volatility of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
-    land = Landing(spark, data_dir)
-    ticker = _least_quoted(land).ticker
-    return serving.ticker_volatility(risk.rolling_volatility(chain.price_fact(land, ticker)), ticker, RANGE_START, RANGE_END)
+    fact, ticker = _published_fact(spark, data_dir)
+    return serving.ticker_volatility(risk.rolling_volatility(fact), ticker, RANGE_START, RANGE_END)
 
 
 def ticker_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling AR(1) results of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
-    land = Landing(spark, data_dir)
-    ticker = _least_quoted(land).ticker
-    return serving.ticker_ar1(risk.rolling_ar1(chain.price_fact(land, ticker)), ticker, RANGE_START, RANGE_END)
+    fact, ticker = _published_fact(spark, data_dir)
+    return serving.ticker_ar1(risk.rolling_ar1(fact), ticker, RANGE_START, RANGE_END)
 
 
 def ticker_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum signals of the least priced ticker in the first half of 2023."""
     from quantbeam.plans import serving
-    land = Landing(spark, data_dir)
-    ticker = _least_quoted(land).ticker
-    return serving.ticker_momentum(risk.momentum_signals(chain.price_fact(land, ticker)), ticker, RANGE_START, RANGE_END)
+    fact, ticker = _published_fact(spark, data_dir)
+    return serving.ticker_momentum(risk.momentum_signals(fact), ticker, RANGE_START, RANGE_END)
 
 
 def statement_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,9 +226,8 @@ def ticker_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time fundamentals of the least priced ticker up to mid-2023."""
     from quantbeam.operators.fundamentals import fundamental_history as history
     from quantbeam.plans import serving
-    land = Landing(spark, data_dir)
-    ticker = _least_quoted(land).ticker
-    rows = history(chain.price_fact(land, ticker), chain.fundamentals_fact(land))
+    fact, ticker = _published_fact(spark, data_dir)
+    rows = history(fact.where(F.col("ticker") == ticker), chain.fundamentals_fact(Landing(spark, data_dir)))
     return serving.ticker_history_asof(rows, ticker, HISTORY_CUTOFF)
 
 

@@ -26,7 +26,8 @@ from quantbeam.session import exists
 from quantbeam.sources import audit as audit_source
 from quantbeam.sources.prices import price_file_facts, price_file_ingest
 from quantbeam.sources.statements import statement_file_index, statement_unpivot
-from quantbeam.sources.storage import partitioned_parquet_scan, partitioned_parquet_write, transcript_text_store
+from quantbeam.sources.storage import (partitioned_parquet_scan, partitioned_parquet_write, publish_by_ticker,
+                                       replace_dataset, transcript_text_store)
 from quantbeam.sources.tables import Landing
 from quantbeam.sources.transcripts import transcript_file_index, transcript_text_extract
 
@@ -155,7 +156,7 @@ def silver_refresh(landing: Landing, lake: Lake, resource: str = "all") -> DataF
             raw = read_raw(spark, lake, "price")
             written = partitioned_parquet_write(price_dedup_latest(raw), lake.silver("price"), parts, dataset="price",
                                                 empty=raw.isEmpty())
-            price_quality_issues(written).write.mode("overwrite").parquet(lake.silver("quality_issues/price"))
+            replace_dataset(price_quality_issues(written), lake.silver("quality_issues/price"))
         elif name == "fundamentals":
             kept = statement_index_dedup(read_raw(spark, lake, "statement_index"))
             long = statement_unpivot(kept, landing.statement_files)
@@ -282,15 +283,22 @@ def gold_publish(landing: Landing, lake: Lake) -> DataFrame:
     if all(read_silver(spark, lake, r).isEmpty() for r in ("price", "fundamentals", "sentiment")):
         raise EmptySilverError("silver price, fundamentals and sentiment are all empty")
     for name, df in gold_base_tables(landing, lake).items():
-        df.write.mode("overwrite").parquet(lake.gold(name))
+        _publish(df, lake, name)
     # Each derived table reads only the columns it needs of the written fact, so nothing is held in memory.
     for name, df in gold_derived_tables(landing, lake, read_gold(spark, lake, "fact_daily_price")).items():
-        df.write.mode("overwrite").parquet(lake.gold(name))
+        _publish(df, lake, name)
     for name, df in gold_views(spark, lake).items():
         df.createOrReplaceTempView(name)
     return object_counts(spark, lake)
 
 
+def _publish(df: DataFrame, lake: Lake, name: str) -> None:
+    if {"ticker", "date"} <= set(df.columns):
+        publish_by_ticker(df, lake.gold(name))
+    else:
+        replace_dataset(df, lake.gold(name))
+
+
 def object_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Row count and status of every published object, counted in one query."""
     rows = []

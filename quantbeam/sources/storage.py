@@ -45,6 +45,47 @@ def partitioned_parquet_scan(spark: SparkSession, path: str, schema: T.StructTyp
     return df.select(*schema.fieldNames())
 
 
+def replace_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
+    """Write ``df`` as the dataset at ``path``; the old rows stay readable until all new ones are written.
+
+    The new rows are written to a standby folder beside the dataset, then both trade
+    places, so the previous version is kept until the next run overwrites it.  A run
+    that was stopped between the renames is put right by the next one.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    fs, current = _fs(spark, path)
+    standby, leaving = (_fs(spark, f"{path}.{name}")[1] for name in ("standby", "leaving"))
+    if fs.exists(leaving):
+        _rename(fs, leaving, standby if fs.exists(current) else current)
+    df.write.mode("overwrite").options(**(options or {})).partitionBy(*partition_by).parquet(standby.toString())
+    if fs.exists(current):
+        _rename(fs, current, leaving)
+    _rename(fs, standby, current)
+    if fs.exists(leaving):
+        _rename(fs, leaving, standby)
+    spark.catalog.refreshByPath(path)
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+# Tables that are read by ticker carry a Bloom filter of it in every row group, sized for so many tickers.
+BY_TICKER = {"parquet.bloom.filter.enabled#ticker": "true", "parquet.bloom.filter.expected.ndv#ticker": "10000"}
+
+
+def publish_by_ticker(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by one in which a ticker's rows lie together, and read it back.
+
+    Each file is sorted by ticker and date, so one ticker costs a few pages of the row
+    groups that may hold it.  Rows that come out of a window by ticker are in this order
+    already and are neither moved nor sorted again.
+    """
+    replace_dataset(df.sortWithinPartitions("ticker", "date"), path, options=BY_TICKER)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",),
                               dataset: str = "price", empty: bool | None = None) -> DataFrame:
     """Replace the dataset at ``path`` with ``df``, partitioned by ``partition_by``.
@@ -69,10 +110,7 @@ def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[s
         out = out.repartition(*partition_by, *([] if "ticker" in partition_by else keys[:1]))
     if keys:
         out = out.sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    replace_dataset(out, path, partition_by)
     return partitioned_parquet_scan(spark, path, schema, partition_by)
 
 
@@ -84,7 +122,7 @@ def distinct_tickers(df: DataFrame) -> DataFrame:
 def transcript_text_store(texts: DataFrame, path: str) -> DataFrame:
     """Replace the text store with one row per (ticker, date) that has text and read it back."""
     rows = texts.where(F.col("text").isNotNull()).select("ticker", "date", "text")
-    rows.write.mode("overwrite").parquet(path)
+    replace_dataset(rows, path)
     return rows.sparkSession.read.schema(schemas.TRANSCRIPT_TEXT).parquet(path)
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from quantbeam import schemas
 from quantbeam.operators.dedup import price_dedup_latest
+from quantbeam.sources.lines import lines_of
 from quantbeam.sources.prices import price_file_ingest
-from quantbeam.streaming.files import feed_stream, lines_of
+from quantbeam.streaming.files import feed_stream
 
 RAW_BY_DATE = T.StructType([*(f for f in schemas.RAW_PRICE.fields if f.name != "date"),
                             T.StructField("batch", T.LongType()), T.StructField("date", T.DateType())])
@@ -35,13 +36,13 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN_PRICE).parquet(path).select(*schemas.CLEAN_PRICE.fieldNames())
 
 
-def stream_price_corrections(spark: SparkSession, arrivals: str, price_lines: DataFrame, raw_path: str,
+def stream_price_corrections(spark: SparkSession, arrivals: str, line_store: str, raw_path: str,
                              clean_path: str, checkpoint: str, max_files_per_trigger: int | None = None
                              ) -> DataFrame:
     """Run the correction stream over all arrivals and return the cleaned prices."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
-        lines = lines_of(files, price_lines)
+        lines = lines_of(files, line_store)
         raw = price_file_ingest(files, lines)
         batch_dir = f"{raw_path}/batch={batch_id}"
         raw.write.mode("overwrite").partitionBy("date").parquet(batch_dir)

@@ -5,9 +5,8 @@ Arrivals are Parquet files of landing rows dropped into one folder per feed
 landing order.  Each feed is a file-source stream; every micro-batch is
 routed by path and written with ``foreachBatch``.  A batch's output goes to
 a folder named after its batch id and is overwritten on replay, so a restart
-from the checkpoint neither loses nor repeats rows.  Price lines are read
-from the content store (the ``price_lines`` table) for the files of each
-batch.
+from the checkpoint neither loses nor repeats rows.  Price lines come from a
+store by arrival day, of which a batch reads the days of its own files.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quantbeam import schemas
 from quantbeam.sources.audit import price_audit, statement_audit, transcript_audit
+from quantbeam.sources.lines import lines_of
 from quantbeam.sources.prices import price_file_facts, price_file_ingest
 from quantbeam.sources.statements import statement_file_index
 from quantbeam.sources.transcripts import transcript_file_index
@@ -31,11 +31,6 @@ FEEDS = {
 }
 
 
-def lines_of(files: DataFrame, price_lines: DataFrame) -> DataFrame:
-    """The price lines of a batch's files."""
-    return price_lines.join(files.select("file_id"), "file_id", "left_semi")
-
-
 def _batch_path(base: str, feed: str, batch_id: int) -> str:
     return f"{base}/run_id={feed}-{batch_id:010d}"
 
@@ -52,17 +47,18 @@ def feed_stream(spark: SparkSession, arrivals: str, feed: str, max_files_per_tri
     return reader.parquet(f"{arrivals}/{feed}").where(route)
 
 
-def stream_file_ingest(spark: SparkSession, arrivals: str, price_lines: DataFrame, lake, checkpoint: str,
+def stream_file_ingest(spark: SparkSession, arrivals: str, line_store: str, lake, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Catch up on every arrival of the three feeds (``availableNow``) and
     return the audit rows of all landings processed so far.
 
     Raw price rows, statement and transcript index rows and audit rows land
-    in ``lake`` exactly as the batch backfill writes them.
+    in ``lake`` exactly as the batch backfill writes them.  ``line_store`` is the
+    folder written by ``sources.lines.write_line_store``.
     """
     def prices(batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
-        lines = lines_of(files, price_lines)
+        lines = lines_of(files, line_store)
         facts = price_file_facts(files, lines).persist()
         _write_batch(price_file_ingest(files, lines, facts), lake.raw("price"), "price", batch_id)
         _write_batch(price_audit(files, lines, facts), lake.raw("audit"), "price", batch_id)

@@ -7,9 +7,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from quantbeam import schemas
+from quantbeam.sources.lines import lines_of, write_line_store
 from quantbeam.sources.storage import (daily_price_export, partitioned_parquet_scan, partitioned_parquet_write,
-                                       transcript_text_store)
+                                       publish_by_ticker, replace_dataset, transcript_text_store)
 
 
 def _prices(spark, tickers=("0012", "AAA"), days=3):
@@ -64,3 +67,45 @@ def test_scan_declared_types(spark):
     partitioned_parquet_write(long, out, ("ticker",), "fundamentals")
     back = partitioned_parquet_scan(spark, out, schemas.FUNDAMENTALS_LONG, ("ticker",))
     assert back.first().ticker == "0012"
+
+
+def test_a_stopped_write_leaves_the_old_rows(spark, tmp_path):
+    path = f"{tmp_path}/data"
+    read = lambda: sorted(r.id for r in spark.read.parquet(path).collect())
+    replace_dataset(spark.range(3), path)
+    with pytest.raises(Exception, match="stop here"):
+        replace_dataset(spark.range(100).repartition(4).select(
+            F.when(F.col("id") == 77, F.raise_error(F.lit("stop here")).cast("long")).otherwise(F.col("id")).alias("id")), path)
+    assert read() == [0, 1, 2]
+    replace_dataset(spark.read.parquet(path).where("id > 0"), path)  # from its own rows
+    assert read() == [1, 2]
+    os.rename(path, f"{path}.leaving")  # a run that stopped between the renames
+    replace_dataset(spark.range(5), path)
+    assert read() == [0, 1, 2, 3, 4]
+    assert sorted(os.listdir(tmp_path)) == ["data", "data.standby"]
+
+
+def test_a_batch_reads_the_lines_of_its_own_days(spark, tmp_path):
+    """The folders of all other days are unreadable."""
+    files = spark.createDataFrame([(i, f"f{i}", dt.datetime(2023, 1, 1 + i // 2, 23), "Date") for i in range(8)], schemas.PRICE_FILES)
+    lines = spark.range(40).selectExpr("id AS line_id", "id % 8 AS file_id", "int(id) AS line_no", *[
+        f"'x' AS {c}" for c in ("date", "ticker", "open", "high", "low", "close", "adj_close", "volume")])
+    store = f"{tmp_path}/lines"
+    write_line_store(files, lines, store)
+    for day in os.listdir(store):
+        if day.startswith("landed_day=") and not day.endswith("02"):
+            for part in os.listdir(f"{store}/{day}"):
+                with open(f"{store}/{day}/{part}", "wb") as f:
+                    f.write(b"unreadable")
+    got = lines_of(files.where("file_id = 3"), store)
+    assert got.columns == schemas.PRICE_LINES.fieldNames()
+    assert sorted(r.line_id for r in got.collect()) == [3, 11, 19, 27, 35]
+
+
+def test_one_ticker_reads_few_pages(spark, tmp_path):
+    """Of 400 tickers in several files, a lookup decodes a small part of the rows."""
+    rows = spark.range(200_000).selectExpr("concat('T', id % 400) AS ticker", "date_add(DATE '2020-01-01', int(id / 400)) AS date", "id")
+    table = publish_by_ticker(rows.repartition(3, "ticker"), f"{tmp_path}/fact").where("ticker = 'T77'")
+    assert sorted(r.id for r in table.collect()) == list(range(77, 200_000, 400))
+    read = table._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 500 <= read < 60_000
