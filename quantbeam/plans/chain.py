@@ -57,12 +57,14 @@ def profiles(landing: Landing) -> DataFrame:
 
 
 def dimension_tickers(landing: Landing) -> DataFrame:
-    """Tickers with statement rows, or the raw ticker list when there are none."""
-    with_rows = statement_long(landing).select("ticker").distinct()
-    if with_rows.isEmpty():
-        from quantbeam.operators.tickers import ticker_list
-        return ticker_list(landing.ticker_list_rows).select(F.col("tickers").alias("ticker"))
-    return with_rows
+    """Tickers with statement rows, or the raw ticker list when there are none.
+
+    Whether there are any is part of the query, which shares their computation.
+    """
+    from quantbeam.operators.tickers import ticker_list
+    reported = statement_long(landing).select("ticker").distinct()
+    listed = ticker_list(landing.ticker_list_rows).select(F.col("tickers").alias("ticker"))
+    return reported.union(listed.where(~reported.exists()))
 
 
 def ticker_dim(landing: Landing) -> DataFrame:

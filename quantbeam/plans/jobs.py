@@ -264,33 +264,6 @@ def dim_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.ticker_dim(Landing(spark, data_dir))
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default calendar, 2000-01-01 to 2100-12-31 (independent of the data)."""
-    from quantbeam.operators.dimensions import dim_date as calendar
-    return calendar(spark)
-
-
-def calendar_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last trading day of the default calendar."""
-    from quantbeam.operators.dimensions import dim_date as calendar
-    from quantbeam.plans import serving
-    return serving.calendar_bounds(calendar(spark))
-
-
-def calendar_trading_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar trading dates of the first half of 2023."""
-    from quantbeam.operators.dimensions import dim_date as calendar
-    from quantbeam.plans import serving
-    return serving.calendar_trading_dates(calendar(spark), RANGE_START, RANGE_END)
-
-
-def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar rows of the first half of 2023, without the trading-day number."""
-    from quantbeam.operators.dimensions import dim_date as calendar
-    from quantbeam.plans import serving
-    return serving.trading_calendar(calendar(spark), RANGE_START, RANGE_END)
-
-
 def current_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current dimension rows of every sector."""
     from quantbeam.plans import serving
@@ -505,14 +478,11 @@ def transcript_text_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(chain.transcript_texts(Landing(spark, data_dir)), lake.silver("transcripts"))
 
 
-EXPORT_START, EXPORT_END = "1970-01-01", "2099-12-31"
-
-
 def daily_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily CSV files of the whole price history into a fresh folder."""
     from quantbeam.sources.storage import daily_price_export as export
     lake = _lake(spark, "export")
-    return export(chain.clean_prices(Landing(spark, data_dir)), lake.gold("exports"), EXPORT_START, EXPORT_END)
+    return export(chain.clean_prices(Landing(spark, data_dir)), lake.gold("exports"))
 
 
 def stream_manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,20 +135,6 @@ def current_tickers(dim: DataFrame, sector: str | None = None) -> DataFrame:
     return rows.orderBy("ticker")
 
 
-def calendar_trading_dates(dim_date: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    return (dim_date.where(F.col("is_trading_day") & _between("date", start, end))
-            .select("date").orderBy("date"))
-
-
-def calendar_bounds(dim_date: DataFrame) -> DataFrame:
-    return (dim_date.where(F.col("is_trading_day"))
-            .agg(F.min("date").alias("first_trading_day"), F.max("date").alias("last_trading_day")))
-
-
-def trading_calendar(dim_date: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    return dim_date.where(_between("date", start, end)).drop("trading_day_offset").orderBy("date")
-
-
 def transcript_catalog(kept_index: DataFrame, ticker: str | None = None, year: int | None = None) -> DataFrame:
     rows = kept_index
     if ticker is not None:

@@ -103,14 +103,6 @@ PROFILE_CSV_SCAN_SQL = with_ctes([PROFILE_CTE], "SELECT * FROM profile_scan")
 PROFILE_PIVOT_SQL = with_ctes([PROFILE_CTE, DIMENSION_CTES[0]], "SELECT * FROM profile_pivot")
 SCD2_HISTORY_SQL = with_ctes([PROFILE_CTE, *DIMENSION_CTES[:2]], "SELECT * FROM scd2_history")
 DIM_TICKER_SQL = with_ctes(_DIM, "SELECT * FROM dim_ticker")
-DIM_DATE_SQL = with_ctes([DIM_DATE_CTE], "SELECT * FROM dim_date")
-CALENDAR_BOUNDS_SQL = with_ctes([DIM_DATE_CTE], """
-SELECT min(date) AS first_trading_day, max(date) AS last_trading_day FROM dim_date WHERE is_trading_day""")
-CALENDAR_TRADING_DATES_SQL = with_ctes([DIM_DATE_CTE],
-                                       f"SELECT date FROM dim_date WHERE is_trading_day AND date {_RANGE} ORDER BY date")
-TRADING_CALENDAR_SQL = with_ctes([DIM_DATE_CTE], f"""
-SELECT date, year, quarter, month, day, day_of_week, is_trading_day, is_holiday, holiday_name
-FROM dim_date WHERE date {_RANGE} ORDER BY date""")
 CURRENT_TICKERS_SQL = with_ctes(_DIM, """
 SELECT * FROM dim_ticker WHERE is_current ORDER BY ticker""")
 SECTOR_QUARTERLY_STATS_SQL = with_ctes(_SECTORS, "SELECT * FROM sector_quarterly_stats")

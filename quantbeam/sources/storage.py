@@ -158,11 +158,11 @@ def exported_dates(spark: SparkSession, out: str) -> list[dt.date]:
     return sorted(found)
 
 
-def daily_price_export(prices: DataFrame, out: str, start, end,
+def daily_price_export(prices: DataFrame, out: str, start=None, end=None,
                        exported: Iterable[dt.date] | None = None) -> DataFrame:
     """Write cleaned prices as one ``price_YYYY-MM-DD.csv`` per market date.
 
-    Dates in [start, end] later than the latest already-exported date (the
+    Dates in [start, end], each open if not given, later than the latest already-exported date (the
     resume mark) and not exported yet are written; ``exported`` defaults to
     the files already in ``out``, so a stopped run resumes where it left.
     Rows of one date are shuffled into one task so that each date is one
@@ -171,7 +171,11 @@ def daily_price_export(prices: DataFrame, out: str, start, end,
     """
     spark = prices.sparkSession
     done = sorted(set(exported)) if exported is not None else exported_dates(spark, out)
-    rows = prices.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    rows = prices
+    if start is not None:
+        rows = rows.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.where(F.col("date") <= F.lit(end).cast("date"))
     if done:
         rows = rows.where(F.col("date") > F.lit(done[-1]))
         rows = rows.where(~F.col("date").isin(*done))

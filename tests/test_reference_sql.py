@@ -25,8 +25,7 @@ SERVING = ["summary_range", "market_overview", "market_period_kpis", "observed_t
            "statement_file_index", "statement_index_dedup", "statement_unpivot", "fundamentals_pivot",
            "fundamental_snapshot", "fundamental_history", "fundamentals_cutoff", "ticker_snapshot",
            "ticker_history_asof", "ticker_quarterly", "profile_csv_scan", "profile_pivot", "scd2_history",
-           "dim_ticker", "calendar_bounds", "calendar_trading_dates", "trading_calendar",
-           "current_tickers", "sector_quarterly_stats", "sector_rotation", "sector_ranking",
+           "dim_ticker", "current_tickers", "sector_quarterly_stats", "sector_rotation", "sector_ranking",
            "latest_quarter_ranking", "ticker_profile", "transcript_file_index", "transcript_index_dedup",
            "transcript_text_extract", "transcript_sentiment", "earnings_event_returns",
            "sentiment_binned_returns", "sentiment_return_correlation", "sentiment_price_view",
@@ -57,5 +56,5 @@ def test_odd_rows(spark, odd_dir, name):
 
 
 def test_dim_date_default_range(spark, small_dir):
-    from quantbeam.operators.dimensions import DIM_DATE_CTE
-    assert diff(jobs.dim_date(spark, small_dir), duck(small_dir), with_ctes([DIM_DATE_CTE], "SELECT * FROM dim_date")) == []
+    from quantbeam.operators.dimensions import DIM_DATE_CTE, dim_date
+    assert diff(dim_date(spark), duck(small_dir), with_ctes([DIM_DATE_CTE], "SELECT * FROM dim_date")) == []
