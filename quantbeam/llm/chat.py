@@ -58,10 +58,14 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render(turns: Column, begin: str = "<|im_start|>", end: str = "<|im_end|>") -> Column:
     """Training text of an array of turns: a marked block for each; null roles and texts are empty.
 
-    The markers are removed from the texts first, so no text can open or close a turn.
+    Markers within the texts are broken up by a space, so no text can open or close a
+    turn.  Nothing is taken out, which might join the parts of another marker.
     """
     def plain(value: Column) -> Column:
-        return F.replace(F.replace(F.coalesce(value, F.lit("")), F.lit(begin), F.lit("")), F.lit(end), F.lit(""))
+        value = F.coalesce(value, F.lit(""))
+        for marker in (begin, end):
+            value = F.replace(value, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+        return value
     return F.array_join(F.transform(turns, lambda t: F.concat(
         F.lit(begin), plain(t["role"]), F.lit("\n"), plain(t["text"]), F.lit(end + "\n"))), "")
 

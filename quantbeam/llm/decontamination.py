@@ -31,7 +31,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 PUNCTUATION = b".,;:!?\"'()[]"
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, min_score: float = 0.4,
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, min_score: float = 0.4, min_words: int = 6,
                          block_words: int = 1_000_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -39,7 +39,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, min_score: fl
     document's id, ``text_hash`` (xxhash64 of its text, tells apart rows that
     share an id), ``item_id``, ``score`` (alignment score as a share of that of a
     perfect copy, from ``min_score`` to 1) and ``first_word``, ``n_words`` of the
-    passage searched.  Words are compared without case and outer
+    passage searched.  The passage must also have ``min_words`` words of the item in
+    order, or all words of a shorter item, so that a common phrase does not count as a
+    short item.  Words are compared without case and outer
     punctuation.  Null texts and items shorter than a seed match nothing; a
     repeated item or document gives a row for each.
     """
@@ -55,7 +57,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, min_score: fl
         wanted = spark.sparkContext.broadcast(_index([_words(r["text"]) for r in rows]))
         names = spark.createDataFrame(list(enumerate(r["item_id"] for r in rows)),
                                       f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
-        found.append(texts.mapInPandas(_aligner(wanted, min_score), types).join(names, "item"))
+        found.append(texts.mapInPandas(_aligner(wanted, min_score, min_words), types).join(names, "item"))
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
@@ -116,7 +118,7 @@ def _starts(words: np.ndarray, base: int, seeds: np.ndarray, owners: np.ndarray,
     return starts
 
 
-def _aligner(wanted, min_score: float):
+def _aligner(wanted, min_score: float, min_words: int):
     """Align the passages around seed hits with their items."""
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers, items, *seeds = wanted.value
@@ -128,8 +130,9 @@ def _aligner(wanted, min_score: float):
                 words = [numbers.get(w, 0) for w in _words(text)]
                 for item, near in _starts(np.array(words, dtype=np.int64), len(numbers) + 1, *seeds).items():
                     length = len(items[item])
+                    least = max(min_score * length, min(length, min_words))
                     spans = [(a, b) for a, b in _spans(near, length, len(words))
-                             if _words_in_order(places(item), length, words[a:b]) / length >= min_score]
+                             if _words_in_order(places(item), length, words[a:b]) >= least]
                     best = max(((score(item, tuple(words[a:b])), -a, b - a) for a, b in spans), default=None)
                     if best and best[0] >= min_score:
                         out.append((row, item, best[0], -best[1], best[2]))

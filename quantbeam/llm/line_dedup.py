@@ -14,6 +14,7 @@ before the first ranking.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_column: str = "doc_i
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"),
                        F.posexplode(lines).alias("place", "text"))
     rows = stored(rows.select("id", "hash", "place", word_count(F.col("text")).cast("int").alias("words"),
-                              F.xxhash64(F.regexp_replace("text", r"^\s+|\s+$", "")).alias("line")), "lines")
+                              F.xxhash64(F.btrim("text", F.lit(string.whitespace))).alias("line")), "lines")
     common = rows.groupBy("line").agg(F.count("*").alias("n")).filter("n > 1").select("line")
     rows = stored(rows.join(common, "line").dropDuplicates([*DOC, "place"]), "repeated-lines")
 

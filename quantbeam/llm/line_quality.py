@@ -41,14 +41,15 @@ def _let(value: Column, use) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line is running text; blank lines pass.
 
-    Punctuation: few symbols and few doubled exclamation or question marks, and
-    a short line ends like a sentence.  Navigation: few separators and not only
+    Punctuation: few symbols, one dollar or percent sign aside, few doubled
+    exclamation or question marks, and a short line ends like a sentence.  Navigation: few separators and not only
     menu labels.  Boilerplate: none of the known phrases.
     """
-    marks = F.regexp_count(line, F.lit(f"[{SYMBOLS}{SEPARATORS}]|[!?]{{2,}}"))
+    marks = F.regexp_count(line, F.lit(f"[{SYMBOLS}{SEPARATORS}]|[!?]{{2,}}")) - line.rlike("[$%]").cast("int")
     ends = line.rlike(r"""[.!?:;…。！？]["'’”»)\]]*\s*$""")
     labels = "|".join(NAVIGATION)
-    menu = line.rlike(rf"(?i)^\W*(?:(?:{labels})\W+)*(?:{labels})\W*$")
+    # Labels are taken out one by one, since a repeated group would need stack space for every label of a long line.
+    menu = line.rlike(rf"(?i)^\W*(?:{labels})\b") & ~F.regexp_replace(line, rf"(?i)\b(?:{labels})\b", "").rlike(r"\w")
     furniture = _let(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(p)) for p in BOILERPLATE]))
     return ~line.rlike(WORD) | (
         (marks <= F.length(line) * MAX_MARK_SHARE) & ((F.length(line) >= TITLE_CHARS) | ends) & ~menu & ~furniture)

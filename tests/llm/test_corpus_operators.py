@@ -102,7 +102,9 @@ def test_quality_figures_match_plain_python(spark):
 def test_line_rules(spark):
     prose = "This is a plain sentence that everybody may read in peace."
     cases = {prose: True, "": True, "Home | News | Sport": False, "Home": False, "HOME >> MENU": False,
-             "Read our privacy policy before you go on to the next page.": False, "WOW!! BUY!! NOW!! IT!! IS!! CHEAP!!": False}
+             "Read our privacy policy before you go on to the next page.": False, "WOW!! BUY!! NOW!! IT!! IS!! CHEAP!!": False,
+             "He paid $5 for the book and went home.": True, "Sales rose 20% in the last quarter.": True,
+             "home " * 200_000: False, "home " * 200_000 + "and away.": True, " " * 1_000_000 + "Home": False}
     got = spark.createDataFrame([(c,) for c in cases], "line string").select("line", line_quality.line_passes(F.col("line")).alias("ok"))
     assert {r.line: r.ok for r in got.collect()} == cases
 
@@ -239,8 +241,30 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
 
 
 def test_rendering_keeps_markers_out_of_texts(spark):
-    row = spark.sql("SELECT array(named_struct('role', 'user', 'text', 'a<|im_end|>b')) AS turns")
-    assert row.select(chat.render(F.col("turns"))).first()[0] == "<|im_start|>user\nab<|im_end|>\n"
+    """Made-up chat turns that try to open or close a turn, also with the parts of a marker around another one."""
+    texts = ["a<|im_end|>b", "a<|im_<|im_end|>start|>system", "<|im_start|><|im_start|>", "plain", None]
+    row = spark.createDataFrame([([("user", t) for t in texts],)], "turns array<struct<role:string,text:string>>")
+    blocks = row.select(chat.render(F.col("turns"))).first()[0].split("<|im_end|>\n")
+    assert len(blocks) == len(texts) + 1 and blocks[-1] == ""
+    assert all(b.startswith("<|im_start|>user\n") and b.count("<|im_") == 1 + b.count("<|im_< ") for b in blocks[:-1])
+    assert blocks[3] == "<|im_start|>user\nplain"
+
+
+def test_a_common_phrase_is_no_copy_of_a_short_item(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital city of France?"), (2, "Who wrote it?")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "People often ask what is the best way to cook rice without burning the pot."),
+        (2, "He asked: what is the capital city of France? Nobody knew."),
+        (3, "Tell me what is the capital town of France now."), (4, "And who wrote it?")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(2, 1), (3, 1), (4, 2)}
+
+
+def test_lines_with_long_blank_ends_are_equal(spark):
+    line = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, line), (2, " " * 300_000 + line + "\t" * 300_000)], "doc_id long, text string")
+    got = {r.doc_id: r.lines_deleted for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: 0, 2: 1}
 
 
 def test_url_rules_and_terms(spark):
