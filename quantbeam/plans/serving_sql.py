@@ -16,7 +16,6 @@ from quantbeam.sources.profiles import PROFILE_CTE
 from quantbeam.sources.transcripts import TRANSCRIPT_CTES
 from quantbeam.operators.coverage import SILVER_COVERAGE_CTE
 from quantbeam.operators.sentiment import sentiment_cte
-from quantbeam.plans.jobs import EXPORT_END, EXPORT_START
 from quantbeam.sources.audit import AUDIT_CTE
 
 _RANGE = f"BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'"
@@ -161,9 +160,8 @@ PARTITIONED_PARQUET_WRITE_SQL = with_ctes(PRICE_FACT_CTES, "SELECT * FROM price_
 PARTITIONED_PARQUET_SCAN_SQL = with_ctes(FUNDAMENTALS_CTES,
                                          "SELECT DISTINCT ticker FROM statement_long WHERE ticker IS NOT NULL ORDER BY ticker")
 TRANSCRIPT_TEXT_STORE_SQL = with_ctes(_TEXT, "SELECT ticker, date, text FROM transcript_text WHERE text IS NOT NULL")
-DAILY_PRICE_EXPORT_SQL = with_ctes(PRICE_FACT_CTES, f"""
-SELECT date, ticker, open, high, low, close, adj_close, volume FROM price_clean
-WHERE date BETWEEN DATE '{EXPORT_START}' AND DATE '{EXPORT_END}'""")
+DAILY_PRICE_EXPORT_SQL = with_ctes(PRICE_FACT_CTES, """
+SELECT date, ticker, open, high, low, close, adj_close, volume FROM price_clean""")
 
 
 def _gold_counts() -> str:
