@@ -1,6 +1,5 @@
 """Corpus operators against brute force, on small made-up documents with odd rows."""
 
-import math
 import random
 import re
 from collections import Counter, defaultdict
