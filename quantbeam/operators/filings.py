@@ -9,6 +9,8 @@ from quantbeam.functions.cells import to_double, utc_date
 from quantbeam.functions.numeric import relative_change, safe_ratio
 from quantbeam.operators.asof import asof_join
 from quantbeam.operators.fundamentals import MEASURES, headline_figures
+from quantbeam.operators.ranks import with_lower_counts
+from quantbeam.session import stored
 from quantbeam.sources.statements import statement_cells
 
 FIGURE = ("ticker", "report_type", "freq", "metric", "period_date")
@@ -88,3 +90,29 @@ def point_in_time_fundamentals(fact: DataFrame, index: DataFrame, files: DataFra
     known = asof_join(prices, known_fundamentals(index, files), by="ticker", left_on="price_date", right_on="since",
                       right_cols=KNOWN_COLUMNS)
     return known.withColumn("price_to_book", safe_ratio(F.col("close"), F.col("book_value_per_share")))
+
+
+def trailing_year_fundamentals(long: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Revenue and profit of the last twelve months per company and quarter, and the margin's rank in its sector.
+
+    ``long`` holds statement rows and ``tickers`` the sector of each ticker.  Figures
+    are placed by calendar month.  A trailing sum needs all four quarters, three
+    months apart; of several figures the latest delivered one counts, then the greatest.
+    """
+    figure = F.struct("received_at", to_double(F.col("value")).alias("number"))
+    latest = lambda metric: F.max(F.when(F.col("metric") == metric, figure))["number"]
+    months = (long.where((F.col("freq") == "quarterly") & F.col("period_date").isNotNull() & to_double(F.col("value")).isNotNull())
+              .groupBy("ticker", F.last_day("period_date").alias("quarter_end"))
+              .agg(latest("TotalRevenue").alias("revenue"), latest("NetIncome").alias("net_income"))
+              .withColumn("month", F.year("quarter_end") * 12 + F.month("quarter_end")))
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    back = lambda column, n: F.max(column).over(by_month.rangeBetween(-n, -n))
+    year = lambda column: back(column, 0) + back(column, 3) + back(column, 6) + back(column, 9)
+    quarters = months.select("ticker", "quarter_end", "revenue", relative_change(F.col("revenue"), back("revenue", 12)).alias("revenue_growth"),
+                             year("revenue").alias("revenue_ttm"), year("net_income").alias("net_income_ttm")).where("revenue IS NOT NULL")
+    margin = safe_ratio(F.col("net_income_ttm"), F.col("revenue_ttm"))
+    rows = quarters.withColumn("net_margin_ttm", margin).join(tickers.select("ticker", "sector"), "ticker", "left")
+    rows = stored(rows.withColumn("__order", F.coalesce(-F.col("net_margin_ttm"), F.lit(float("inf")))), "trailing-year")
+    return with_lower_counts(rows, ["quarter_end", "sector"], "__order").select(
+        "ticker", "quarter_end", "sector", "revenue", "revenue_growth", "revenue_ttm", "net_income_ttm", "net_margin_ttm",
+        (F.col("lower") + 1).cast("int").alias("margin_rank"))

@@ -92,6 +92,16 @@ def sentiment(landing: Landing) -> DataFrame:
     return transcript_sentiment(transcript_texts(landing), landing.sentiment_lexicon)
 
 
+def landing_scores(landing: Landing) -> DataFrame:
+    """(file_id, sentiment_polarity) of every transcript landing, replaced ones included."""
+    from quantbeam.operators.sentiment import transcript_sentiment
+    from quantbeam.sources.transcripts import transcript_text_extract
+    # Scores are made per ticker and date; the file id in the ticker's place keeps the landings of a call apart.
+    index = transcript_index(landing).withColumn("ticker", F.col("file_id").cast("string"))
+    scores = transcript_sentiment(transcript_text_extract(index, landing.transcript_docs), landing.sentiment_lexicon)
+    return scores.select(F.col("ticker").cast("long").alias("file_id"), "sentiment_polarity")
+
+
 def earnings_events(landing: Landing) -> DataFrame:
     from quantbeam.operators.sentiment import earnings_event_returns
     return earnings_event_returns(sentiment(landing), price_fact(landing))

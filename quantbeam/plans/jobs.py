@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quantbeam.operators import coverage, filings, market, quality, risk
 from quantbeam.plans import chain
+from quantbeam.session import stored
 from quantbeam.sources import prices as price_source
 from quantbeam.sources import statements as statement_source
 from quantbeam.sources.tables import Landing
@@ -82,6 +83,52 @@ def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.point_in_time_fundamentals(chain.price_fact(land), chain.statement_index(land), land.statement_files)
 
 
+def trailing_year_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month revenue, profit and margin rank per company and quarter."""
+    land = Landing(spark, data_dir)
+    return filings.trailing_year_fundamentals(chain.statement_long(land), chain.ticker_dim(land))
+
+
+def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each daily bar with the time in which it was valid."""
+    from quantbeam.operators.versions import price_version_history as history
+    return history(chain.raw_prices(Landing(spark, data_dir)))
+
+
+def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals, fundamentals, sector and sentiment known on every price day, published as a gold table."""
+    from quantbeam.operators import research
+    from quantbeam.sources.storage import publish_by_ticker
+    land, lake = Landing(spark, data_dir), _lake(spark, "research")
+    index = chain.transcript_index(land)
+    panel = research.research_panel(
+        publish_by_ticker(chain.price_fact(land), lake.gold("fact_daily_price")),
+        filings.known_fundamentals(chain.statement_index(land), land.statement_files),
+        research.known_sectors(chain.profiles(land), land.profile_files), research.known_calls(index, chain.landing_scores(land)))
+    return publish_by_ticker(panel, lake.gold("research_panel"))
+
+
+def factor_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's return of portfolios sorted by value, momentum and volatility."""
+    from quantbeam.operators import research
+    land = Landing(spark, data_dir)
+    known = filings.known_fundamentals(chain.statement_index(land), land.statement_files)
+    return research.factor_portfolio_returns(stored(chain.price_fact(land), "price-fact"), known)
+
+
+def earnings_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return above the market on each day around earnings calls, per sentiment bucket."""
+    from quantbeam.operators.events import earnings_event_study as study
+    land = Landing(spark, data_dir)
+    return study(chain.sentiment(land), stored(chain.price_fact(land), "price-fact"))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast volatility of every ticker and day since July 2023."""
+    from quantbeam.operators.forecast import volatility_forecast as forecast
+    return forecast(chain.price_fact(Landing(spark, data_dir)), FORECAST_START)
+
+
 def price_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per quality-rule violation of the cleaned prices."""
     return quality.price_quality_issues(chain.clean_prices(Landing(spark, data_dir)))
@@ -238,6 +285,7 @@ def ticker_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.ticker_quarterly(chain.fundamentals_fact(land), _least_reported(land), QUARTERLY_START_YEAR)
 
 
+FORECAST_START = dt.date(2023, 7, 1)
 RANKING_YEAR, RANKING_QUARTER = 2023, 2
 CATALOG_YEAR = 2023
 
@@ -362,6 +410,12 @@ def sentiment_buckets_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.sentiment_buckets_sorted(buckets(chain.earnings_events(Landing(spark, data_dir))))
 
 
+def transcript_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each quarter's calls that use a word or two-word phrase, and its change."""
+    from quantbeam.operators.terms import transcript_term_trends as trends
+    return trends(chain.transcript_texts(Landing(spark, data_dir)))
+
+
 def transcript_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcripts of calls held in 2023, every ticker."""
     from quantbeam.plans import serving
@@ -403,6 +457,17 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(land.price_files, land.price_lines, land.statement_files, land.transcript_docs)
 
 
+def ingestion_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed and announced files side by side, with what is wrong about each."""
+    from quantbeam.sources import audit
+    from quantbeam.streaming.manifest import message_source, named_file
+    land = Landing(spark, data_dir)
+    messages = land.queue_messages.select(message_source(F.col("msg_type")).alias("source"), named_file(F.col("payload")).alias("file_path"),
+                                          "status", "created_at")
+    return audit.ingestion_reconciliation(
+        messages, audit.landing_states(land.price_files, land.price_lines, land.statement_files, land.transcript_docs))
+
+
 def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage figures of the cleaned price, fundamentals and transcript datasets."""
     land = Landing(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantbeam.sources.prices import price_file_facts, price_file_hash
@@ -14,14 +14,19 @@ AUDIT_COLUMNS = ("source", "file_id", "file_path", "ticker", "market_date", "fil
                  "error_message", "received_at")
 
 
+def _price_error() -> Column:
+    """Why a price landing does not load whole, from its facts; NULL when it does or has no lines."""
+    return (F.when(F.col("n_lines") == 0, F.lit(None).cast("string"))
+            .when(F.col("market_date").isNull(), F.lit("file name has no valid price_YYYY-MM-DD date"))
+            .when(F.col("bad_cells") > 0,
+                  F.concat(F.lit("unreadable numeric cells: "), F.col("bad_cells").cast("string"))))
+
+
 def price_audit(files: DataFrame, lines: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """A price landing succeeds when it loads whole, or when it has no lines."""
     if facts is None:
         facts = price_file_facts(files, lines)
-    error = (F.when(F.col("n_lines") == 0, F.lit(None).cast("string"))
-             .when(F.col("market_date").isNull(), F.lit("file name has no valid price_YYYY-MM-DD date"))
-             .when(F.col("bad_cells") > 0,
-                   F.concat(F.lit("unreadable numeric cells: "), F.col("bad_cells").cast("string"))))
+    error = _price_error()
     return (facts.join(price_file_hash(files, lines), "file_id")
             .select(F.lit("price").alias("source"), "file_id", "file_path",
                     F.when(F.col("n_lines") == 0, F.lit("UNKNOWN")).otherwise(F.col("first_ticker")).alias("ticker"),
@@ -64,6 +69,39 @@ def ingest_audit(price_files: DataFrame, price_lines: DataFrame, statement_files
             .unionByName(transcript_audit(transcript_docs)))
 
 
+def landing_states(price_files: DataFrame, price_lines: DataFrame, statement_files: DataFrame,
+                   transcript_docs: DataFrame) -> DataFrame:
+    """(source, file_path, file_id, status, received_at) of every landing, without the cost of hashing the files."""
+    columns = ["source", "file_path", "file_id", "status", "received_at"]
+    prices = price_file_facts(price_files, price_lines).select(
+        F.lit("price").alias("source"), "file_path", "file_id",
+        F.when(_price_error().isNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("status"), F.col("landed_at").alias("received_at"))
+    return prices.unionByName(statement_audit(statement_files).select(columns)).unionByName(
+        transcript_audit(transcript_docs).select(columns))
+
+
+def ingestion_reconciliation(messages: DataFrame, landings: DataFrame) -> DataFrame:
+    """One row per file that landed or was announced, with what is wrong about it.
+
+    ``messages`` has source, file_path, status and created_at, ``landings`` is the
+    result of :func:`landing_states`.  The messages of a landing are those created
+    at or after its arrival; only the latest landing counts.  Both sides are
+    stacked and aggregated once, so a path with many messages stays one small row per task.
+    """
+    told = messages.select("source", "file_path", F.col("created_at").alias("created"),
+                           F.when(F.col("status") == "DONE", F.col("created_at")).alias("done"))
+    landed = landings.select("source", "file_path", F.struct("received_at", "file_id", "status").alias("landing"))
+    files = told.withColumn("told", F.lit(1)).unionByName(landed, allowMissingColumns=True).groupBy("source", "file_path").agg(
+        F.count("landing").alias("landings"), F.count_if(F.col("landing.status") == FAILED).alias("failed_landings"),
+        F.count("told").alias("messages"), F.count("done").alias("done_messages"),
+        F.max("landing").alias("latest"), F.max("created").alias("created"), F.max("done").alias("done"))
+    since = lambda column: F.coalesce(F.col(column) >= F.col("latest.received_at"), F.lit(False))
+    finding = (F.when(F.col("source").isNull() | F.col("file_path").isNull(), "BAD_MESSAGE")
+               .when(F.col("landings") == 0, "NOT_LANDED").when(F.col("latest.status") == FAILED, "LOAD_FAILED")
+               .when(~since("created"), "NOT_ANNOUNCED").when(~since("done"), "NOT_DONE").otherwise("OK"))
+    return files.select("source", "file_path", "landings", "failed_landings", "messages", "done_messages", finding.alias("finding"))
+
+
 def _sql():
     from quantbeam.sources.prices import HEADER_COLUMNS
     cases = " ".join(f"WHEN '{h}' THEN coalesce(l.{c}, '')" for h, c in HEADER_COLUMNS.items())
