@@ -1,11 +1,12 @@
 """Find benchmark items in training documents, also edited ones.
 
-A document meets an item where three words of the item follow each other in the
-same order, with at most one other word between them on either side.  Every such
-triple of an item counts, however frequent it is, so any copy of more than ten
-words with words replaced is met if it can reach a score of 0.4.  A Smith-Waterman
-alignment of the surrounding passage with the item decides; passages that share
-too few words in order to reach the wanted score are left out before it.
+A seed is three words of an item that follow each other in the same order, with at
+most one other word between them on either side.  Seeds are counted over the whole
+corpus first.  A document meets an item where it has a seed that is rare for this item,
+or several different ones in one passage, so a common phrase alone starts no search
+and a copy with every few words replaced still does.  A Smith-Waterman alignment of
+the passage with the item decides; passages that share too few words in order to
+reach the wanted score are left out before it.
 
 The benchmark is handled in blocks of bounded size: one block at a time is
 sent to the tasks, which read the documents where they lie.
@@ -22,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantbeam.llm.text import stored, word_count
+from quantbeam.llm.text import word_count
+from quantbeam.session import stored
 
 SEED_WORDS = 3
 # Places of a seed's second and third word after its first.
@@ -54,7 +56,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, min_score: fl
     found = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        wanted = spark.sparkContext.broadcast(_index([_words(r["text"]) for r in rows]))
+        index = _index([_words(r["text"]) for r in rows])
+        searched = spark.sparkContext.broadcast(index)
+        # One count per seed of the block, so its size bounds what the driver gets.
+        counts = texts.select("text").mapInPandas(_seed_counter(searched), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+        wanted = spark.sparkContext.broadcast((*index, _rare(index, {r["seed"]: r["n"] for r in counts.collect()})))
         names = spark.createDataFrame(list(enumerate(r["item_id"] for r in rows)),
                                       f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
         found.append(texts.mapInPandas(_aligner(wanted, min_score, min_words), types).join(names, "item"))
@@ -106,22 +112,52 @@ def _seeds(words: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(places)
 
 
-def _starts(words: np.ndarray, base: int, seeds: np.ndarray, owners: np.ndarray, places: np.ndarray) -> dict[int, set[int]]:
-    """Item -> where it would start in the text, by each seed that both have."""
+def _rare(index: tuple, counts: dict[int, int]) -> np.ndarray:
+    """Which seeds are no more frequent in the corpus than half of their item's seeds."""
+    _, items, seeds, owners, _ = index
+    n = np.array([counts.get(seed, 0) for seed in seeds.tolist()], dtype=np.int64)
+    order = np.lexsort((n, owners))
+    first = np.searchsorted(owners[order], np.arange(len(items) + 1))
+    middle = np.array([n[order[(a + b - 1) // 2]] if b > a else 0 for a, b in zip(first, first[1:])], dtype=np.int64)
+    return n <= middle[owners] if len(n) else n > 0
+
+
+def _hits(words: np.ndarray, base: int, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the text and in the sorted ``seeds`` of every seed that both have."""
     keys, at = _seeds(words, base)
     first = np.searchsorted(seeds, keys)
     n = np.searchsorted(seeds, keys, side="right") - first
-    hit = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-    starts = defaultdict(set)
-    for item, start in zip(owners[hit].tolist(), (np.repeat(at, n) - places[hit]).tolist()):
-        starts[item].add(start)
+    return np.repeat(at, n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _starts(words: np.ndarray, base: int, seeds: np.ndarray, owners: np.ndarray, places: np.ndarray) -> dict[int, dict[int, set[int]]]:
+    """Item -> where it would start in the text -> the seeds that say so."""
+    at, hit = _hits(words, base, seeds)
+    starts = defaultdict(lambda: defaultdict(set))
+    for item, start, seed in zip(owners[hit].tolist(), (at - places[hit]).tolist(), hit.tolist()):
+        starts[item][start].add(seed)
     return starts
 
 
+def _seed_counter(searched):
+    """Count the seeds of the benchmark in each task's documents."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, _, seeds, *_ = searched.value
+        different = np.unique(seeds)
+        total = np.zeros(len(different), dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                words = np.array([numbers.get(w, 0) for w in _words(text)], dtype=np.int64)
+                _, hit = _hits(words, len(numbers) + 1, different)
+                np.add.at(total, hit, 1)
+        yield pd.DataFrame({"seed": different[total > 0], "n": total[total > 0]})
+    return count
+
+
 def _aligner(wanted, min_score: float, min_words: int):
     """Align the passages around seed hits with their items."""
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, items, *seeds = wanted.value
+        numbers, items, *seeds, rare = wanted.value
         places = lru_cache(maxsize=4096)(lambda item: _word_places(items[item]))
         score = lru_cache(maxsize=4096)(lambda item, passage: alignment_score(items[item], passage))
         for batch in batches:
@@ -131,7 +167,7 @@ def _aligner(wanted, min_score: float, min_words: int):
                 for item, near in _starts(np.array(words, dtype=np.int64), len(numbers) + 1, *seeds).items():
                     length = len(items[item])
                     least = max(min_score * length, min(length, min_words))
-                    spans = [(a, b) for a, b in _spans(near, length, len(words))
+                    spans = [(a, b) for a, b in _spans(near, length, len(words), rare)
                              if _words_in_order(places(item), length, words[a:b]) >= least]
                     best = max(((score(item, tuple(words[a:b])), -a, b - a) for a, b in spans), default=None)
                     if best and best[0] >= min_score:
@@ -163,15 +199,22 @@ def _words_in_order(places: dict[int, int], length: int, passage: list[int]) ->
     return length - left.bit_count()
 
 
-def _spans(starts: set[int], length: int, n_words: int) -> Iterator[tuple[int, int]]:
-    """Passages to align: starts that lie within an item's length share one, with room for inserted words."""
-    slack, starts = length // 4 + 2, sorted(starts)
-    first = last = starts[0]
-    for start in [*starts[1:], None]:
+def _spans(starts: dict[int, set[int]], length: int, n_words: int, rare: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Passages to align: starts that lie within an item's length share one, with room for inserted words.
+
+    A passage needs a rare seed or two different ones.
+    """
+    slack, ordered = length // 4 + 2, sorted(starts)
+    first = last = ordered[0]
+    seeds = set()
+    for start in [*ordered, None]:
         if start is None or start - first > length:
-            yield max(first - slack, 0), min(last + length + slack, n_words)
-            first = start
-        last = start
+            if len(seeds) > 1 or rare[list(seeds)].any():
+                yield max(first - slack, 0), min(last + length + slack, n_words)
+            first, seeds = start, set()
+        if start is not None:
+            last = start
+            seeds |= starts[start]
 
 
 def alignment_score(item: Sequence, passage: Sequence) -> float:

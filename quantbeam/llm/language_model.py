@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantbeam.llm.text import lower_ascii, stored, word_list
+from quantbeam.llm.text import lower_ascii, word_list
+from quantbeam.session import stored
 
 # Counts above this are taken as they are.
 DISCOUNTED = 5

@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantbeam.llm.text import WORD, stored, word_count
+from quantbeam.llm.text import WORD, word_count
+from quantbeam.session import stored
 
 DOC = ["id", "hash"]
 
@@ -72,7 +73,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, id_column: str = "
     columns = [c for c in docs.columns if c.lower() != "lines_deleted"]
     joined = docs.join(gone, docs[id_column].eqNullSafe(gone["__id"]) & (F.xxhash64(docs[text_column]) == gone["__hash"]), "left")
     lines = F.filter(F.split(text_column, "\n"), lambda line: line.rlike(WORD))
-    left = F.filter(lines, lambda line, i: ~F.array_contains("__places", i))
+    # The difference of two sets of places takes linear time, however many lines a document has.
+    joined = joined.withColumn("__lines", F.when(F.col("__places").isNotNull(), lines))
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__places"), lambda i: F.get("__lines", i))
     text = F.when(F.col("__places").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
     return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in columns],
                          F.greatest(F.size("__places"), F.lit(0)).alias("lines_deleted"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantbeam.llm.text import stored
+from quantbeam.session import stored
 
 # Number of slots that the virtual time line is divided into when the end of
 # the budget is located; only the documents of one slot are ordered exactly.
@@ -47,7 +47,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, *, share: flo
       most ``max_passes`` times its size, the excess shared among the others;
     * ``copies``, ``taken``: passes in which the document is taken, and the
       tokens that it gives;
-    * ``mix_time``: virtual finish time of its first pass, the order of the mix.
+    * ``mix_time``: virtual finish time of its first pass, the order of the mix;
+    * ``pass_times``: the same of every pass in which it is taken.
 
     Documents without tokens, and those of a source without a positive weight,
     are never taken.  Sources may be null; repeated rows are separate entries.
@@ -55,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, *, share: flo
     """
     spark = docs.sparkSession
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    outputs = ["size", "source_size", "target", "copies", "taken", "mix_time"]
+    outputs = ["size", "source_size", "target", "copies", "taken", "mix_time", "pass_times"]
     columns = [c for c in docs.columns if c.lower() not in outputs]
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shuffle_by), 1)
     queue = docs.select(
@@ -95,13 +96,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, *, share: flo
     mixed = served(queue).withColumn("copies", F.size(F.filter("__finish", inside)))
     return mixed.select(
         *columns, "size", "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).cast("long").alias("taken"), F.get("__finish", F.lit(0)).alias("mix_time"))
+        (F.col("copies") * F.col("size")).cast("long").alias("taken"), F.get("__finish", F.lit(0)).alias("mix_time"),
+        F.slice("__finish", F.lit(1), F.col("copies")).alias("pass_times"))
 
 
 def mixture(decided: DataFrame) -> DataFrame:
-    """The mix itself: one row per taken pass (``pass`` counts from 0), in the order of the mix."""
-    rows = decided.filter("copies > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return rows.orderBy("pass", "mix_time")
+    """The mix itself: one row per taken pass (``pass`` counts from 0), in the order of its ``mix_time``.
+
+    Every part of the mix then holds the sources by weight, until one has used up its passes.
+    """
+    columns = [c for c in decided.columns if c.lower() not in ("pass", "mix_time", "pass_times")]
+    return decided.select(*columns, F.posexplode("pass_times").alias("pass", "mix_time")).orderBy("mix_time")
 
 
 def _fluid_level(sources: DataFrame, share: float) -> tuple[float, float]:

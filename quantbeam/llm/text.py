@@ -1,4 +1,4 @@
-"""Word and storage helpers shared by the corpus operators.
+"""Word helpers shared by the corpus operators.
 
 A word is a run of characters other than the six ASCII white-space characters
 (space, tab, line feed, vertical tab, form feed, carriage return).
@@ -10,11 +10,9 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quantbeam.session import new_run_dir
-
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -32,15 +30,3 @@ def word_count(text: Column) -> Column:
 def word_list(text: Column) -> Column:
     """The words of a text in order; an empty array for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate result to the shared folder and read it back.
-
-    Later steps then start from files that every executor can reach, so a lost
-    executor costs a re-read and not a recomputation, and steps that use the
-    result twice see the same rows.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ if documents are cut there, and any quantile, without reading a text again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,6 +19,27 @@ from pyspark.sql import functions as F
 # Split pattern of the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space this long is encoded apart: the look-ahead in the split pattern needs memory for every character of it.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+def _ranks(vocabulary: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in vocabulary.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+def _n_tokens(text: str, encoding: tiktoken.Encoding, gaps: tiktoken.Encoding) -> int:
+    """Tokens of a text; ``gaps`` has the same ranks and takes white space as one piece.
+
+    The last character of a gap belongs to the word after it, as in the split pattern.
+    """
+    total = start = 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start:gap.start()])) + len(gaps.encode_ordinary(text[gap.start():end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
 
 def token_count(spark: SparkSession, text: Column, rank_file: str) -> Column:
     """Number of tokens of a text; 0 for a null text.
@@ -30,11 +52,11 @@ def token_count(spark: SparkSession, text: Column, rank_file: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = (line.split() for line in vocabulary.value.splitlines() if line)
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ranks = _ranks(vocabulary.value)
+        encoding, gaps = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                          for pattern in (SPLIT_PATTERN, r"\s+"))
         for batch in batches:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in batch], dtype="int64")
+            yield pd.Series([_n_tokens(t, encoding, gaps) if t else 0 for t in batch], dtype="int64")
     return count(text)
 
 

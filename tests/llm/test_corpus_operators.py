@@ -1,11 +1,13 @@
 """Corpus operators against brute force, on small made-up documents with odd rows."""
 
+import base64
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from quantbeam.llm import (chat, decontamination, language_model, licenses, line_dedup, line_quality, mixing, simhash,
@@ -84,6 +86,15 @@ def test_mix_meets_targets_and_caps(spark):
     assert sum(taken.values()) <= sum(size.values())
 
 
+def test_every_part_of_the_mix_keeps_the_weights(spark):
+    docs = spark.createDataFrame([(i, "word", "a" if i < 600 else "b") for i in range(1200)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source string, weight double")
+    mix = mixing.mixture(mixing.mix_sources(docs, weights, F.lit(1))).collect()
+    assert len(mix) == 1200 and {r["pass"] for r in mix} == {0, 1}
+    for start in range(0, 1200, 100):
+        assert 74 <= sum(r.source == "a" for r in mix[start:start + 100]) <= 76
+
+
 def test_quality_figures_match_plain_python(spark):
     rng = random.Random(2)
     texts = ["\n".join(" ".join(rng.choice(["a", "bb", "c#", "é|"]) for _ in range(rng.randint(0, 9))) for _ in range(6)) for _ in range(80)]
@@ -185,6 +196,18 @@ def test_seeds_and_word_bound_lose_no_alignment():
             assert 0 in decontamination._starts(np.array(passage), 12, *seeds)[0]
 
 
+def test_a_frequent_seed_alone_starts_no_search():
+    item = list(range(1, 9))
+    index = decontamination._index([item])
+    _, _, seeds, owners, places = index
+    common = decontamination._seeds(np.array([1, 2, 3]), 9)[0][0]
+    rare = decontamination._rare(index, {int(common): 50})
+    assert not rare[seeds == common].any() and rare[seeds != common].all()
+    spans = lambda text: list(decontamination._spans(
+        decontamination._starts(np.array(text), 9, seeds, owners, places)[0], len(item), len(text), rare))
+    assert spans([0, 1, 2, 3, 0]) == [] and spans([0, 4, 5, 6, 0]) and spans([0, 1, 2, 3, 4, 0])
+
+
 def test_alignment_score():
     item = [b"a", b"b", b"c", b"d"]
     assert decontamination.alignment_score(item, (b"x", b"a", b"b", b"c", b"d")) == 1
@@ -229,6 +252,23 @@ def test_token_totals_at_any_limit(spark):
     assert token_lengths.length_quantile(histogram, 0.6) == 3
 
 
+def test_token_counts_match_the_plain_encoding(spark, tmp_path):
+    """Long white space, which is encoded apart, counts as in one piece; a million blanks do not stop the job."""
+    tokens = [bytes([b]) for b in range(256)] + [b"  ", b"    ", b"\n\n", b" w", b"wo", b"  " * 4]
+    ranks = tmp_path / "ranks"
+    ranks.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
+    gaps = [" " * 1001, "\n" * 1500 + " ", "\u3000" * 1000, " " * 999, " " * 3000 + "\x1c"]
+    texts = [None, "", *gaps, *[f"two{g}words it's{g}{g} wo" for g in gaps], *[f"wo{g}" for g in gaps], " " * 1_000_000 + "wo"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = dict(rows.select("i", token_lengths.token_count(spark, F.col("text"), str(ranks))).collect())
+    plain = tiktoken.Encoding("plain", pat_str=token_lengths.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)},
+                              special_tokens={})
+    for i, text in enumerate(texts[:-1]):
+        assert got[i] == len(plain.encode_ordinary(text or "")), i
+    # The last blank belongs to the word; the others make tokens of eight, four, two and one.
+    assert got[len(texts) - 1] == 999_999 // 8 + 3 + 2
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     """Made-up chat turns: 1 and 2 are snapshots of 3; 4 and 5 are equal; 6 differs in a null."""
     said = ["hello", "hi there", "how are you"]
