@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantbeam.operators.research import with_signals
-from quantbeam.operators.returns import ticker_window
+from quantbeam.operators.returns import dealt_by_ticker, ticker_window
 from quantbeam.operators.risk import rolling_volatility
 from quantbeam.session import stored
 
@@ -25,9 +25,12 @@ def volatility_forecast(fact: DataFrame, cutoff: dt.date, horizon: int = 20) ->
     its mean over the ticker's history so far, since volatility returns to a ticker's usual level.
     The model is fitted on rows whose later volatility was known before ``cutoff``; without any the
     present volatility is the forecast.  ``realised_vol`` is NULL where the later rows are missing.
+    ``fact`` is a stored table, since it is counted and then read twice.
     """
+    size = fact.count()
+    fact = dealt_by_ticker(fact, size)
     now = f"annualized_vol_{horizon}d"
-    rows = with_signals(fact.select("ticker", "date"), rolling_volatility(fact, horizon, 3 * horizon).select("ticker", "date", now))
+    rows = with_signals(size, fact.select("ticker", "date"), rolling_volatility(fact, horizon, 3 * horizon).select("ticker", "date", now))
     later, level = ticker_window(), F.log(F.col(now) + FLOOR)
     so_far = ticker_window().rowsBetween(Window.unboundedPreceding, 0)
     rows = stored(rows.select("ticker", "date", now, F.lead(now, horizon).over(later).alias("realised_vol"),

@@ -10,20 +10,22 @@ from quantbeam.functions.numeric import relative_change, safe_ratio
 from quantbeam.operators.asof import asof_join
 from quantbeam.operators.dedup import latest_by
 from quantbeam.operators.ranks import with_lower_counts
-from quantbeam.operators.returns import ticker_window
+from quantbeam.operators.returns import dealt_by_ticker, ticker_window
 from quantbeam.operators.risk import momentum_signals, rolling_ar1, rolling_volatility
 from quantbeam.session import stored
 
 
-def with_signals(fact: DataFrame, *signals: DataFrame) -> DataFrame:
+def with_signals(size: int, fact: DataFrame, *signals: DataFrame) -> DataFrame:
     """``fact`` with the columns of each table of signals for the same ticker and date, NULL without a row.
 
     A signal table has at most one row per row of ``fact``.  All tables are stacked and
-    grouped once instead of joined one by one, so NULL tickers meet too.
+    grouped once instead of joined one by one, so NULL tickers meet too.  ``size`` is about
+    the number of rows of ``fact``; a task groups a bounded number of them, by ticker.
     """
     stacked = fact
     for table in signals:
         stacked = stacked.unionByName(table, allowMissingColumns=True)
+    stacked = dealt_by_ticker(stacked, size * (1 + len(signals)))
     return stacked.groupBy("ticker", "date").agg(*[F.max(c).alias(c) for c in stacked.columns if c not in ("ticker", "date")])
 
 
@@ -53,15 +55,18 @@ def research_panel(fact: DataFrame, fundamentals: DataFrame, sectors: DataFrame,
     """One row per price row: signals, what was known by then, and the later return to predict.
 
     The last three tables say what is known of a ticker from a day on (``since``), so
-    a landing never changes rows dated before its arrival.
+    a landing never changes rows dated before its arrival.  ``fact`` is a stored table,
+    since it is counted and then read several times.
     """
-    panel = with_signals(fact.select("ticker", "date", "close", "daily_return", "next_5d_return"),
+    size = fact.count()
+    fact = dealt_by_ticker(fact, size)
+    panel = with_signals(size, fact.select("ticker", "date", "close", "daily_return", "next_5d_return"),
                          momentum_signals(fact).select("ticker", "date", "momentum_20d"),
                          rolling_volatility(fact).select("ticker", "date", "annualized_vol_20d"),
                          rolling_ar1(fact).select("ticker", "date", "beta_ar1"))
     for table, columns in ((fundamentals, ("fiscal_date", "revenue", "net_income", "book_value_per_share")),
                            (sectors, ("sector",)), (calls, ("call_date", "sentiment_polarity"))):
-        panel = asof_join(panel, table, by="ticker", left_on="date", right_on="since", right_cols=columns)
+        panel = asof_join(panel, table, by="ticker", left_on="date", right_on="since", right_cols=columns, size=size)
     return panel.select(
         "ticker", "date", "close", "daily_return", "momentum_20d", "annualized_vol_20d", "beta_ar1", "fiscal_date", "revenue",
         "net_income", safe_ratio(F.col("close"), F.col("book_value_per_share")).alias("price_to_book"), "sector", "call_date",
@@ -73,16 +78,19 @@ def factor_portfolio_returns(fact: DataFrame, fundamentals: DataFrame, portfolio
 
     A ticker enters a month with its last row that has a close above 0.  Portfolio 1
     holds the smallest factor values and equal values share a portfolio.  ``spread`` is the
-    return of the last portfolio minus that of the first.
+    return of the last portfolio minus that of the first.  ``fact`` is a stored table.
     """
-    rows = with_signals(fact.select("ticker", "date", "close"), momentum_signals(fact).select("ticker", "date", "momentum_60d"),
+    size = fact.count()
+    fact = dealt_by_ticker(fact, size)
+    rows = with_signals(size, fact.select("ticker", "date", "close"), momentum_signals(fact).select("ticker", "date", "momentum_60d"),
                         rolling_volatility(fact).select("ticker", "date", "annualized_vol_60d"))
     rows = rows.where("close > 0").withColumn("month", F.trunc("date", "month"))
     ends = latest_by(rows, ["ticker", "month"], [F.desc("date")])
     following = F.lead(F.struct("month", "close")).over(ticker_window())
     ends = ends.withColumn("next", following).withColumn("month_return", F.when(
         F.col("next.month") == F.add_months("month", 1), relative_change(F.col("next.close"), F.col("close")))).drop("next")
-    ends = asof_join(ends, fundamentals, by="ticker", left_on="date", right_on="since", right_cols=("book_value_per_share",))
+    ends = asof_join(ends, fundamentals, by="ticker", left_on="date", right_on="since", right_cols=("book_value_per_share",),
+                     size=size)
     factors = {"value": safe_ratio(F.col("book_value_per_share"), F.col("close")), "momentum": F.col("momentum_60d"),
                "volatility": F.col("annualized_vol_60d")}
     each = F.array(*[F.struct(F.lit(name).alias("factor"), value.alias("exposure")) for name, value in factors.items()])

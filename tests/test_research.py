@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantbeam.operators import dedup, events, filings, forecast, research, risk, terms, versions
+from quantbeam.operators.asof import asof_join
+from quantbeam.operators.returns import TASK_ROWS
 from quantbeam.plans import chain, jobs
 from quantbeam.session import stored
 from quantbeam.sources import audit
@@ -234,3 +236,14 @@ def test_trailing_years_match_plain_python(spark, small_dir, odd_dir):
             assert r.revenue == now and same(r.revenue_growth, (now - before) / before if before else None)
             margins = [w[3] for (_, n), w in want.items() if n == m and w[0] == r.sector and w[3] is not None]
             assert r.margin_rank == 1 + sum(x > want[t, m][3] if want[t, m][3] is not None else True for x in margins)
+
+
+def _tasks(table):
+    return table.select(F.spark_partition_id()).distinct().count()
+
+
+def test_signals_are_grouped_by_more_tasks_as_the_history_grows(spark):
+    fact = spark.range(2000).selectExpr("concat('T', id) AS ticker", "DATE'2023-01-02' AS date")
+    signal = fact.selectExpr("*", "1 AS value")
+    assert _tasks(research.with_signals(10 * TASK_ROWS, fact, signal)) == 20
+    assert research.with_signals(10 * TASK_ROWS, fact, signal).where("value = 1").count() == 2000
