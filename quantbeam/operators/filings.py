@@ -10,10 +10,13 @@ from quantbeam.functions.numeric import relative_change, safe_ratio
 from quantbeam.operators.asof import asof_join
 from quantbeam.operators.fundamentals import MEASURES, headline_figures
 from quantbeam.operators.ranks import with_lower_counts
+from quantbeam.operators.returns import dealt_by_ticker
 from quantbeam.session import stored
 from quantbeam.sources.statements import statement_cells
 
 FIGURE = ("ticker", "report_type", "freq", "metric", "period_date")
+# A statement file takes as much memory as about so many price rows.
+FILE_ROWS = 10
 KNOWN_COLUMNS = ("fiscal_date", "report_type", "freq", *MEASURES)
 
 
@@ -61,10 +64,12 @@ def known_fundamentals(index: DataFrame, files: DataFrame) -> DataFrame:
     without a statement mark days from which none is known any more.
     """
     same = Window.partitionBy("ticker", "report_type", "freq", "fiscal_date").orderBy("received_at", "file_id")
-    valid = (index.withColumn("since", utc_date(F.col("received_at")))
+    size = files.count() * FILE_ROWS
+    valid = (dealt_by_ticker(index, size).withColumn("since", utc_date(F.col("received_at")))
              .withColumn("until", F.lead("since").over(same))
              .where("until IS NULL OR until > since"))
-    cells = statement_cells(valid.select("file_id", "ticker", "report_type", "freq", "since", "until"), files)
+    cells = statement_cells(valid.select("file_id", "ticker", "report_type", "freq", "since", "until"),
+                            dealt_by_ticker(files, size, "file_id"))
     by_file = (cells.where("period_date IS NOT NULL").groupBy("ticker", "period_date", "since", "until")
                .agg(*headline_figures()))
     figures = ["report_type", "freq", *MEASURES]

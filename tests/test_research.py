@@ -242,6 +242,14 @@ def _tasks(table):
     return table.select(F.spark_partition_id()).distinct().count()
 
 
+def test_known_values_are_looked_up_by_more_tasks_as_the_history_grows(spark):
+    days = spark.range(2000).selectExpr("concat('T', id) AS ticker", "DATE'2023-01-02' AS date")
+    known = days.selectExpr("ticker", "DATE'2023-01-01' AS since", "1 AS value")
+    found = asof_join(days, known, by="ticker", left_on="date", right_on="since", right_cols=["value"], size=20 * TASK_ROWS)
+    assert _tasks(found) == 20
+    assert found.where("value = 1").count() == 2000
+
+
 def test_signals_are_grouped_by_more_tasks_as_the_history_grows(spark):
     fact = spark.range(2000).selectExpr("concat('T', id) AS ticker", "DATE'2023-01-02' AS date")
     signal = fact.selectExpr("*", "1 AS value")
