@@ -4,9 +4,12 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from quantbeam import schemas
-from quantbeam.plans import refresh
+from quantbeam.operators import returns
+from quantbeam.plans import chain, refresh
+from quantbeam.session import stored
 from quantbeam.sources.tables import Landing
 
 
@@ -66,3 +69,12 @@ def test_python_extractor_hook(spark):
     out = {r.ticker: r for r in transcript_text_extract(transcript_file_index(docs), docs, pages).collect()}
     assert out["AAA"].text == "one\ntwo" and out["AAA"].error is None
     assert out["BBB"].text is None and "UnicodeDecodeError" in out["BBB"].error
+
+
+def test_rolling_tables_are_built_by_more_tasks_as_the_fact_grows(spark, small_dir, monkeypatch):
+    land = Landing(spark, small_dir)
+    fact = stored(chain.price_fact(land), "test-fact")
+    monkeypatch.setattr(returns, "TASK_ROWS", fact.count() // 12)
+    tables = refresh.gold_derived_tables(land, _lake(), fact)
+    for name in ("fact_rolling_volatility", "fact_momentum_signals", "fact_ar1_results"):
+        assert tables[name].select(F.spark_partition_id()).distinct().count() > 4
