@@ -78,3 +78,13 @@ def test_rolling_tables_are_built_by_more_tasks_as_the_fact_grows(spark, small_d
     tables = refresh.gold_derived_tables(land, _lake(), fact)
     for name in ("fact_rolling_volatility", "fact_momentum_signals", "fact_ar1_results"):
         assert tables[name].select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_prices_are_cleaned_by_more_tasks_as_the_history_grows(spark, small_dir, monkeypatch):
+    land = Landing(spark, small_dir)
+    want = _rows(chain.clean_prices(land))
+    monkeypatch.setattr(returns, "TASK_ROWS", land.price_lines.count() // 40)
+    assert chain.lines_by_file(land).rdd.getNumPartitions() >= 40
+    clean = chain.clean_prices(land)
+    assert clean.select(F.spark_partition_id()).distinct().count() >= 40
+    assert _rows(clean) == want
