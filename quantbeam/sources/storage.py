@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantbeam import schemas
+from quantbeam.operators.returns import dealt_by_ticker
 from quantbeam.session import exists
 
 # Datasets whose old output is kept when a rebuild comes out empty.
@@ -87,7 +88,8 @@ def publish_by_ticker(df: DataFrame, path: str) -> DataFrame:
 
 
 def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",),
-                              dataset: str = "price", empty: bool | None = None) -> DataFrame:
+                              dataset: str = "price", empty: bool | None = None,
+                              size: int | None = None) -> DataFrame:
     """Replace the dataset at ``path`` with ``df``, partitioned by ``partition_by``.
 
     Rows are shuffled by the partition columns and by ticker, so a whole year is
@@ -95,7 +97,8 @@ def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[s
     A ticker's own folder, bounded by its dates, gets one file.  Within a task rows are sorted by the key columns for tight
     row-group statistics.  An empty price or fundamentals input leaves the
     old output in place; a caller that knows from a cheaper read whether ``df``
-    is ``empty`` says so, which spares computing it once more.  Returns the dataset read back with the input's
+    is ``empty`` says so, which spares computing it once more.  One that knows
+    about how many rows there are gives ``size``, which bounds the rows that a task sorts.  Returns the dataset read back with the input's
     schema.
     """
     spark = df.sparkSession
@@ -107,7 +110,8 @@ def partitioned_parquet_write(df: DataFrame, path: str, partition_by: Sequence[s
     out = _derived(df, partition_by)
     keys = [c for c in ("ticker", "date", "event_date", "period_date") if c in out.columns and c not in partition_by]
     if partition_by:
-        out = out.repartition(*partition_by, *([] if "ticker" in partition_by else keys[:1]))
+        dealt = [*partition_by, *([] if "ticker" in partition_by else keys[:1])]
+        out = out.repartition(*dealt) if size is None else dealt_by_ticker(out, size, *dealt)
     if keys:
         out = out.sortWithinPartitions(*keys)
     replace_dataset(out, path, partition_by)

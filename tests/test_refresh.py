@@ -10,6 +10,7 @@ from quantbeam import schemas
 from quantbeam.operators import returns
 from quantbeam.plans import chain, refresh
 from quantbeam.session import stored
+from quantbeam.sources.storage import partitioned_parquet_write
 from quantbeam.sources.tables import Landing
 
 
@@ -88,3 +89,10 @@ def test_prices_are_cleaned_by_more_tasks_as_the_history_grows(spark, small_dir,
     clean = chain.clean_prices(land)
     assert clean.select(F.spark_partition_id()).distinct().count() >= 40
     assert _rows(clean) == want
+
+
+def test_a_dataset_of_known_size_is_written_by_more_tasks_as_it_grows(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("concat('T', id) AS ticker", "DATE'2023-01-02' AS date")
+    back = partitioned_parquet_write(rows, str(tmp_path / "price"), size=20 * returns.TASK_ROWS)
+    assert back.select(F.input_file_name()).distinct().count() == 20
+    assert _rows(back) == _rows(rows)
