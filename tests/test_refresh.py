@@ -1,6 +1,7 @@
 """The refresh chain: reruns, refusal on empty input, table health and the extractor hook."""
 
 import datetime as dt
+import hashlib
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from quantbeam import schemas
 from quantbeam.operators import returns
 from quantbeam.plans import chain, refresh
 from quantbeam.session import stored
+from quantbeam.sources.prices import price_file_facts, price_file_hash
 from quantbeam.sources.storage import partitioned_parquet_write
 from quantbeam.sources.tables import Landing
 
@@ -96,3 +98,21 @@ def test_a_dataset_of_known_size_is_written_by_more_tasks_as_it_grows(spark, tmp
     back = partitioned_parquet_write(rows, str(tmp_path / "price"), size=20 * returns.TASK_ROWS)
     assert back.select(F.input_file_name()).distinct().count() == 20
     assert _rows(back) == _rows(rows)
+
+
+def test_price_files_are_checked_and_hashed_without_sorting_all_lines(spark):
+    # Made-up files: one under the full header, one under a shorter one in another order.
+    full, short = "Date,Ticker,Open,High,Low,Close,Adj Close,Volume", "Ticker,Date,Close"
+    files = spark.createDataFrame([(n, f"prices/a/price_2023-01-0{n}.csv", dt.datetime(2023, 1, n), h)
+                                   for n, h in ((1, full), (2, short), (3, full))], schemas.PRICE_FILES)
+    lines = spark.createDataFrame([
+        (12, 1, 2, "2023-01-01", "BBB", " nan ", "", None, "x1", "5", "1e3"),
+        (11, 1, 1, "2023-01-01", "AAA", "1", "2", "0.5", "1.5", "1.5", "7.0"),
+        (21, 2, 1, "2023-01-02", "CCC", None, None, None, "N/A", None, None)], schemas.PRICE_LINES)
+    facts = price_file_facts(files, lines)
+    assert "SortAggregate" not in facts._jdf.queryExecution().executedPlan().toString()
+    assert {r.file_id: (r.n_lines, r.bad_cells) for r in facts.collect()} == {1: (2, 1), 2: (1, 0), 3: (0, 0)}
+    texts = {1: (f"{full}\n2023-01-01,AAA,1,2,0.5,1.5,1.5,7.0\n2023-01-01,BBB, nan ,,,x1,5,1e3\n", "AAA"),
+             2: (f"{short}\nCCC,2023-01-02,N/A\n", "CCC"), 3: (f"{full}\n", None)}
+    assert {r.file_id: (r.file_hash, r.first_ticker) for r in price_file_hash(files, lines).collect()} == {
+        n: (hashlib.md5(text.encode()).hexdigest(), ticker) for n, (text, ticker) in texts.items()}
