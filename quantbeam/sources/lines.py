@@ -15,10 +15,10 @@ def write_line_store(files: DataFrame, lines: DataFrame, path: str) -> None:
     """Add the lines of ``files`` to the store at ``path``, one folder per day on which files landed.
 
     Adding files again replaces the days on which they landed, so the caller passes
-    all files of a day.  A day is written by many tasks, each holding whole files.
+    all files of a day.  A task writes whole days; only a large day is split among tasks.
     """
     dated = lines.join(files.select("file_id", F.to_date("landed_at").alias(LANDED_DAY)), "file_id")
-    (dated.repartition(LANDED_DAY, "file_id").sortWithinPartitions(LANDED_DAY, "file_id", "line_no")
+    (dated.hint("rebalance", LANDED_DAY).sortWithinPartitions(LANDED_DAY, "file_id", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LANDED_DAY).parquet(path))
 
 
