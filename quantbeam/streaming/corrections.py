@@ -28,6 +28,11 @@ BATCH_SCHEMA = T.StructType([*(f for f in schemas.RAW_PRICE.fields if f.name !=
                              T.StructField("date", T.DateType())])
 
 
+def _by_date(df: DataFrame) -> DataFrame:
+    """Bring a date's rows together, so that its folder gets one file and not one of every task; large dates are split."""
+    return df.hint("rebalance", "date")
+
+
 def _read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_BY_DATE).parquet(path)
 
@@ -45,7 +50,7 @@ def stream_price_corrections(spark: SparkSession, arrivals: str, line_store: str
         lines = lines_of(files, line_store)
         raw = price_file_ingest(files, lines)
         batch_dir = f"{raw_path}/batch={batch_id}"
-        raw.write.mode("overwrite").partitionBy("date").parquet(batch_dir)
+        _by_date(raw).write.mode("overwrite").partitionBy("date").parquet(batch_dir)
         # Market dates touched by the batch: bounded by the calendar span.
         touched = [r["date"] for r in
                    spark.read.schema(BATCH_SCHEMA).parquet(batch_dir).select("date").distinct().collect()]
@@ -53,7 +58,7 @@ def stream_price_corrections(spark: SparkSession, arrivals: str, line_store: str
         if not touched:
             return
         rebuilt = price_dedup_latest(_read_raw(spark, raw_path).where(F.col("date").isin(*touched)))
-        (rebuilt.repartition("date", "ticker").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_by_date(rebuilt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(clean_path))
 
     query = (feed_stream(spark, arrivals, "price_files", max_files_per_trigger).writeStream
