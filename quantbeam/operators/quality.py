@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,30 +20,31 @@ def _issue(rule: str, fires: Column, *cols: str) -> Column:
     return F.when(fires, F.struct(F.lit(rule).alias("rule_name"), details.alias("issue_details")))
 
 
-def price_rules() -> list[Column]:
-    """The eleven price rules; a NULL operand never fires."""
+def price_rules() -> list[tuple]:
+    """The eleven price rules: name, when it fires, columns to show; a NULL operand never fires."""
     h, lo = F.col("high"), F.col("low")
-    rules = [_issue("price_positive", F.col(c) <= 0, c) for c in PRICE_COLUMNS]
-    rules += [
-        _issue("volume_non_negative", F.col("volume") < 0, "volume"),
-        _issue("high_gte_low", h < lo, "high", "low"),
-        _issue("high_gte_open", h < F.col("open"), "high", "open"),
-        _issue("high_gte_close", h < F.col("close"), "high", "close"),
-        _issue("low_lte_open", lo > F.col("open"), "low", "open"),
-        _issue("low_lte_close", lo > F.col("close"), "low", "close"),
+    return [
+        *[("price_positive", F.col(c) <= 0, c) for c in PRICE_COLUMNS],
+        ("volume_non_negative", F.col("volume") < 0, "volume"),
+        ("high_gte_low", h < lo, "high", "low"),
+        ("high_gte_open", h < F.col("open"), "high", "open"),
+        ("high_gte_close", h < F.col("close"), "high", "close"),
+        ("low_lte_open", lo > F.col("open"), "low", "open"),
+        ("low_lte_close", lo > F.col("close"), "low", "close"),
     ]
-    return rules
 
 
 def price_quality_issues(prices: DataFrame) -> DataFrame:
     """One row per rule violation of a cleaned price row, in a single scan.
 
-    Each row's violations are built as an array and exploded, so the rules
-    cost one pass and no shuffle.  Offending rows are only logged; the caller
+    The violations of an offending row are built as an array and exploded, so the
+    rules cost one pass and no shuffle.  Offending rows are only logged; the caller
     keeps them in the cleaned prices.
     """
-    issues = F.explode(F.filter(F.array(*price_rules()), lambda x: x.isNotNull()))
-    return (prices.select("ticker", "date", issues.alias("i"))
+    rules = price_rules()
+    offending = prices.where(reduce(lambda a, b: a | b, [fires for _, fires, *_ in rules]))
+    issues = F.explode(F.filter(F.array(*[_issue(*rule) for rule in rules]), lambda x: x.isNotNull()))
+    return (offending.select("ticker", "date", issues.alias("i"))
             .select(F.lit("silver").alias("layer"), F.lit("price").alias("dataset"),
                     "ticker", F.col("date").alias("business_date"),
                     F.col("i.rule_name").alias("rule_name"),

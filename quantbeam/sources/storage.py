@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quantbeam import schemas
 from quantbeam.operators.returns import dealt_by_ticker
-from quantbeam.session import exists
+from quantbeam.session import exists, setting
 
 # Datasets whose old output is kept when a rebuild comes out empty.
 KEEP_ON_EMPTY = ("price", "fundamentals")
@@ -41,8 +41,14 @@ def _read_schema(schema: T.StructType, partition_by: Sequence[str]) -> T.StructT
 def partitioned_parquet_scan(spark: SparkSession, path: str, schema: T.StructType,
                              partition_by: Sequence[str] = ()) -> DataFrame:
     """Read a dataset back with its declared schema (partition columns keep
-    their declared types, so a ticker ``0012`` stays text)."""
-    df = spark.read.schema(_read_schema(schema, partition_by)).parquet(path)
+    their declared types, so a ticker ``0012`` stays text).
+
+    A few tasks for each core list its folders.  By default every folder, such as
+    that of a ticker, gets a task of its own, which takes far longer than to list it.
+    """
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks)):
+        df = spark.read.schema(_read_schema(schema, partition_by)).parquet(path)
     return df.select(*schema.fieldNames())
 
 

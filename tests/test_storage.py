@@ -109,3 +109,18 @@ def test_one_ticker_reads_few_pages(spark, tmp_path):
     assert sorted(r.id for r in table.collect()) == list(range(77, 200_000, 400))
     read = table._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
     assert 500 <= read < 60_000
+
+
+def test_folders_are_listed_by_few_tasks(spark, tmp_path):
+    rows = spark.range(60).selectExpr("concat('T', id) AS ticker", "id AS value")
+    rows.write.partitionBy("ticker").parquet(str(tmp_path / "by_ticker"))
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list the folders of a dataset")
+    try:
+        back = partitioned_parquet_scan(spark, str(tmp_path / "by_ticker"), rows.schema, ("ticker",))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    tasks = [status.getStageInfo(s).numTasks for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism < 60
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
